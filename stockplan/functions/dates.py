@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 # D/M/YYYY with one- or two-digit day and month, optionally followed by a
 # space and a time of day (HH:MM, HH:MM:SS, optional fraction), which is ignored.
-DAY_FIRST_PATTERN = (r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})"
-                     r"(\s+[0-9]{1,2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?$")
+DAY_FIRST_PATTERN = (r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}"
+                     r"( [0-9]{1,2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?$")
 
 
 def _text(col: Column | str) -> Column:
@@ -16,13 +16,14 @@ def _text(col: Column | str) -> Column:
 
 
 def parse_day_first(col: Column | str) -> Column:
-    """The calendar day of a day-first date text, NULL when missing or not a real day."""
+    """The calendar day of a day-first date text, NULL when missing or not a real day.
+
+    The shape is checked with one regular expression; the date part (before
+    the first space) is then parsed strictly, so 31/02 is rejected.
+    """
     text = F.trim(_text(col))
-    day = F.regexp_extract(text, DAY_FIRST_PATTERN, 1)
-    month = F.regexp_extract(text, DAY_FIRST_PATTERN, 2)
-    year = F.regexp_extract(text, DAY_FIRST_PATTERN, 3)
-    iso = F.concat_ws("-", year, F.lpad(month, 2, "0"), F.lpad(day, 2, "0"))
-    return F.when(text.rlike(DAY_FIRST_PATTERN), F.try_to_date(iso, "yyyy-MM-dd"))
+    return F.when(text.rlike(DAY_FIRST_PATTERN),
+                  F.try_to_date(F.substring_index(text, " ", 1), "d/M/yyyy"))
 
 
 def date_status(col: Column | str) -> Column:

@@ -9,8 +9,9 @@ From cleaned sale lines to the model feature table:
 * ``gap_filled``: every day from a product's first to its last selling day;
 * ``daily_features``: calendar fields and trailing moving averages.
 
-Only the first aggregation touches sale lines, and it combines map-side, so a
-best-seller holding a large share of lines is reduced before the shuffle.
+Only the first aggregation touches sale lines; it is a hash aggregation that
+combines map-side, so a best-seller holding a large share of lines is reduced
+before the shuffle.
 Everything after it works on product-days, a series per product that is
 bounded by the date span rather than the number of lines. Gaps are filled
 without a calendar join: each selling day expands into itself and the empty
@@ -45,8 +46,13 @@ def product_days(lines: DataFrame) -> DataFrame:
     ``label`` is the smallest (product_name, unit) pair of that day in
     code-point order. Lines with a NULL code, name or unit are dropped, as in
     ``daily_demand``, so both give the same totals.
+
+    Lines are first summed on all four keys, a hash aggregation that combines
+    map-side; only those daily rows are then repartitioned by product, so the
+    label pick below and every later window by product reuse one partitioning.
     """
-    return (lines.dropna(subset=list(DAILY_KEYS))
+    return (daily_demand(lines)
+            .repartition("product_id")
             .groupBy("product_id", "day")
             .agg(F.sum("qty").cast("long").alias("qty"),
                  F.min(F.struct("product_name", "unit")).alias("label")))
