@@ -34,6 +34,13 @@ def date_status(col: Column | str) -> Column:
             .otherwise(F.lit("invalid")))
 
 
+def valid_year_month(col: Column | str) -> Column:
+    """True when characters 1-4 are a year and 5-6 a month 01-12."""
+    text = F.trim(_text(col))
+    return F.coalesce(F.substring(text, 1, 4).rlike(r"^[0-9]{4}$")
+                      & F.substring(text, 5, 2).rlike(r"^(0[1-9]|1[0-2])$"), F.lit(False))
+
+
 def year_month_start(col: Column | str) -> Column:
     """First day of the month in characters 1-4 (year) and 5-6 (month).
 
@@ -43,8 +50,8 @@ def year_month_start(col: Column | str) -> Column:
     text = F.trim(_text(col))
     year = F.substring(text, 1, 4)
     month = F.substring(text, 5, 2)
-    valid = year.rlike(r"^[0-9]{4}$") & month.rlike(r"^(0[1-9]|1[0-2])$")
-    return F.when(valid, F.make_date(year.cast("int"), month.cast("int"), F.lit(1))).otherwise(
+    return F.when(valid_year_month(text),
+                  F.make_date(year.cast("int"), month.cast("int"), F.lit(1))).otherwise(
         F.raise_error(F.concat(F.lit("invalid year-month: '"), F.coalesce(text, F.lit("NULL")),
                                F.lit("'"))).cast("date"))
 

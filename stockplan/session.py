@@ -64,15 +64,14 @@ def output_root(spark: SparkSession) -> str:
     """Folder under which jobs write their result tables.
 
     ``stockplan.output.dir`` wins; otherwise a ``stockplan-tables`` folder
-    inside the shared checkpoint folder is used.
+    inside the shared checkpoint folder, or else inside the session's
+    warehouse folder, is used.
     """
     configured = spark.conf.get(OUTPUT_DIR_CONF, None)
     if configured:
         return configured.rstrip("/")
-    shared = checkpoint_dir(spark)
-    if not shared:
-        raise RuntimeError(
-            "no output folder: set stockplan.output.dir or spark.checkpoint.dir")
+    shared = (spark.conf.get("spark.checkpoint.dir", None) or checkpoint_dir(spark)
+              or spark.conf.get("spark.sql.warehouse.dir"))
     return shared.rstrip("/") + "/stockplan-tables"
 
 
