@@ -29,8 +29,11 @@ DAILY_KEYS = ("day", "product_id", "product_name", "unit")
 FEATURE_COLUMNS = ("weekday", "month", "quarter", "is_weekend", "ma_7", "ma_30")
 MOVING_AVERAGE_WINDOWS = (7, 30)
 
-_BY_PRODUCT = Window.partitionBy("product_id")
-_BY_DAY = _BY_PRODUCT.orderBy("day")
+
+
+def _by_day():
+    """Rows of one product ordered by day."""
+    return Window.partitionBy("product_id").orderBy("day")
 
 
 def daily_demand(lines: DataFrame) -> DataFrame:
@@ -79,12 +82,11 @@ def gap_filled(days: DataFrame) -> DataFrame:
     empty days it is the label of the product's first day. Output columns:
     ``product_id, day, product_name, unit, qty``.
     """
-    whole = _BY_PRODUCT.orderBy("day").rowsBetween(Window.unboundedPreceding,
-                                                   Window.unboundedFollowing)
+    whole = _by_day().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     spans = days.select(
         "product_id", "day", "qty", "label",
         F.first("label").over(whole).alias("first_label"),
-        F.lead("day").over(_BY_DAY).alias("next_day"))
+        F.lead("day").over(_by_day()).alias("next_day"))
     until = F.coalesce(F.date_sub("next_day", 1), F.col("day"))
     expanded = spans.select(
         "product_id", "qty", "label", "first_label", F.col("day").alias("sale_day"),
@@ -100,7 +102,7 @@ def gap_filled(days: DataFrame) -> DataFrame:
 
 def moving_average(col: str, n: int) -> Column:
     """Mean of ``col`` over this row and the ``n - 1`` previous rows of the product."""
-    return F.avg(col).over(_BY_DAY.rowsBetween(1 - n, 0))
+    return F.avg(col).over(_by_day().rowsBetween(1 - n, 0))
 
 
 def add_features(series: DataFrame) -> DataFrame:
@@ -119,7 +121,7 @@ def daily_features(lines: DataFrame) -> DataFrame:
 
 def backfill(df: DataFrame, cols) -> DataFrame:
     """Replace NULLs in ``cols`` by the product's next non-NULL value (by day)."""
-    ahead = _BY_DAY.rowsBetween(0, Window.unboundedFollowing)
+    ahead = _by_day().rowsBetween(0, Window.unboundedFollowing)
     return df.select(*[
         F.first(c, ignorenulls=True).over(ahead).alias(c) if c in cols else F.col(c)
         for c in df.columns])

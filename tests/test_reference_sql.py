@@ -1,0 +1,33 @@
+"""Every query with reference SQL returns exactly the rows that SQL states."""
+
+import pytest
+
+from stockplan.plans import exports, forecasting, jobs, loading, reporting, streams
+from stockplan.plans.sql import ORACLE_SQL
+from tests.helpers import assert_same_rows, duck
+
+QUERIES = {}
+for module in (loading, exports, forecasting, reporting, jobs, streams):
+    for name in dir(module):
+        if name in ORACLE_SQL and callable(getattr(module, name)):
+            QUERIES[name] = getattr(module, name)
+
+
+def test_every_reference_query_exists():
+    assert set(ORACLE_SQL) <= set(QUERIES)
+
+
+@pytest.mark.parametrize("name", sorted(ORACLE_SQL))
+def test_matches_reference_sql(spark, sf001, name):
+    actual = QUERIES[name](spark, sf001).toPandas()
+    expected = duck(sf001, ORACLE_SQL[name])
+    assert_same_rows(actual, expected)
+
+
+@pytest.mark.parametrize("name", ["sales_history_load", "daily_features", "product_catalog",
+                                  "forecast_actuals_comparison", "product_stock_summary",
+                                  "sales_line_rejects", "period_demand_totals"])
+def test_matches_reference_sql_on_odd_rows(spark, odd, name):
+    actual = QUERIES[name](spark, odd).toPandas()
+    expected = duck(odd, ORACLE_SQL[name])
+    assert_same_rows(actual, expected)
