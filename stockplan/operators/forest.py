@@ -18,8 +18,6 @@ from __future__ import annotations
 
 import numpy as np
 
-# Two feature values closer than this are treated as equal (no split between them).
-_FEATURE_EPS = 1e-7
 # Nodes with impurity at or below this are pure.
 _PURE_EPS = np.finfo(np.float64).eps
 
@@ -55,6 +53,71 @@ class RegressionForest:
         return leaf.sum(axis=0) / n_trees
 
 
+def _midpoints(lo: np.ndarray, hi: np.ndarray) -> np.ndarray:
+    thr = lo / 2.0 + hi / 2.0
+    return np.where((thr == hi) | ~np.isfinite(thr), lo, thr)
+
+
+def _first_max(groups: np.ndarray, gain: np.ndarray) -> np.ndarray:
+    """Index of the first largest gain in each run of equal, ascending ``groups``."""
+    starts = np.flatnonzero(np.r_[True, groups[1:] != groups[:-1]])
+    top = np.maximum.reduceat(gain, starts)
+    seg = np.repeat(np.arange(starts.size), np.diff(np.r_[starts, groups.size]))
+    hits = np.flatnonzero(gain == top[seg])
+    return hits[np.r_[True, seg[hits][1:] != seg[hits][:-1]]]
+
+
+def _best_by_sorting(node, rank, w, wy, n, values, w_sum, s_sum, base):
+    """Best split per node on one feature by sorting pairs by (node, value)."""
+    order = np.argsort(node * (n + 1) + rank, kind="stable")
+    nd = node[order]
+    rk = rank[order]
+    cw = np.cumsum(w[order])
+    cs = np.cumsum(wy[order])
+    start = np.searchsorted(nd, nd, side="left")
+    before_w = np.where(start > 0, cw[start - 1], 0.0)
+    before_s = np.where(start > 0, cs[start - 1], 0.0)
+    valid = np.zeros(nd.size, dtype=bool)
+    valid[:-1] = (nd[1:] == nd[:-1]) & (rk[1:] > rk[:-1])
+    if not valid.any():
+        return None
+    vi = np.nonzero(valid)[0]
+    wl = cw[vi] - before_w[vi]
+    sl = cs[vi] - before_s[vi]
+    nv = nd[vi]
+    gain = sl * sl / wl + (s_sum[nv] - sl) ** 2 / (w_sum[nv] - wl) - base[nv]
+    # Largest gain per node, first position among equals.
+    pick = _first_max(nv, gain)
+    pos = vi[pick]
+    return nv[pick], gain[pick], _midpoints(values[rk[pos]], values[rk[pos + 1]])
+
+
+def _best_by_histogram(node, rank, w, wy, k, values, w_sum, s_sum, base):
+    """Best split per node on a few-valued feature from per-(node, value) sums."""
+    u = values.size
+    key = node * u + rank
+    hw = np.bincount(key, weights=w, minlength=k * u).reshape(k, u)
+    hs = np.bincount(key, weights=wy, minlength=k * u).reshape(k, u)
+    present = np.bincount(key, minlength=k * u).reshape(k, u) > 0
+    wl = np.cumsum(hw, axis=1)
+    sl = np.cumsum(hs, axis=1)
+    # Next present value above each index (u when none).
+    idx = np.where(present, np.arange(u), u)
+    nxt = np.minimum.accumulate(idx[:, ::-1], axis=1)[:, ::-1]
+    nxt = np.concatenate([nxt[:, 1:], np.full((k, 1), u)], axis=1)
+    valid = present & (nxt < u)
+    if not valid.any():
+        return None
+    rows, cols = np.nonzero(valid)
+    wl_v = wl[rows, cols]
+    sl_v = sl[rows, cols]
+    gain = sl_v * sl_v / wl_v + (s_sum[rows] - sl_v) ** 2 / (w_sum[rows] - wl_v) - base[rows]
+    # rows come sorted by node then value: largest gain per node, first value among equals.
+    pick = _first_max(rows, gain)
+    r, c = rows[pick], cols[pick]
+    return r, gain[pick], _midpoints(values[c], values[nxt[r, c]])
+
+
 def fit_forest(x: np.ndarray, y: np.ndarray, n_trees: int = 100, seed: int = 42) -> RegressionForest:
     """Grow ``n_trees`` regression trees on bootstrap samples of (x, y)."""
     x = np.asarray(x, dtype=np.float64)
@@ -67,10 +130,13 @@ def fit_forest(x: np.ndarray, y: np.ndarray, n_trees: int = 100, seed: int = 42)
     counts = np.zeros((n_trees, n), dtype=np.float64)
     np.add.at(counts, (np.repeat(np.arange(n_trees), n), draws.ravel()), 1.0)
 
-    # Dense ranks per feature; sorting by (node, rank) orders values inside nodes.
+    # Dense ranks per feature over its distinct values; (node, rank) orders values in nodes.
     ranks = np.empty((n, n_features), dtype=np.int64)
+    values = []
     for f in range(n_features):
-        _, ranks[:, f] = np.unique(x[:, f], return_inverse=True)
+        uniq, ranks[:, f] = np.unique(x[:, f], return_inverse=True)
+        values.append(uniq)
+    n_values = [v.size for v in values]
 
     tree_of, sample = np.nonzero(counts > 0)
     weight = counts[tree_of, sample]
@@ -110,49 +176,22 @@ def fit_forest(x: np.ndarray, y: np.ndarray, n_trees: int = 100, seed: int = 42)
             p_sample = sample[in_play]
             p_w = weight[in_play]
             p_wy = wy[in_play]
-            base = (s_sum * s_sum / w_sum)
+            base = s_sum * s_sum / w_sum
             for f in range(n_features):
-                key = p_local * (n + 1) + ranks[p_sample, f]
-                order = np.argsort(key, kind="stable")
-                nd = p_local[order]
-                xv = x[p_sample[order], f]
-                cw = np.cumsum(p_w[order])
-                cs = np.cumsum(p_wy[order])
-                start = np.searchsorted(nd, nd, side="left")
-                before_w = np.where(start > 0, cw[start - 1], 0.0)
-                before_s = np.where(start > 0, cs[start - 1], 0.0)
-                wl = cw - before_w
-                sl = cs - before_s
-                wr = w_sum[nd] - wl
-                sr = s_sum[nd] - sl
-                nxt_same = np.zeros(nd.size, dtype=bool)
-                nxt_same[:-1] = nd[1:] == nd[:-1]
-                gap = np.zeros(nd.size, dtype=bool)
-                gap[:-1] = xv[1:] > xv[:-1] + _FEATURE_EPS
-                valid = nxt_same & gap
-                if not valid.any():
+                if k * n_values[f] <= 2 * p_local.size:
+                    found = _best_by_histogram(p_local, ranks[p_sample, f], p_w, p_wy, k,
+                                               values[f], w_sum, s_sum, base)
+                else:
+                    found = _best_by_sorting(p_local, ranks[p_sample, f], p_w, p_wy, n,
+                                             values[f], w_sum, s_sum, base)
+                if found is None:
                     continue
-                vi = np.nonzero(valid)[0]
-                gain = sl[vi] ** 2 / wl[vi] + sr[vi] ** 2 / wr[vi] - base[nd[vi]]
-                # Best position per node: largest gain, first position among equals.
-                sel = np.lexsort((vi, -gain, nd[vi]))
-                vi_sorted = vi[sel]
-                nodes_sorted = nd[vi_sorted]
-                first = np.ones(sel.size, dtype=bool)
-                first[1:] = nodes_sorted[1:] != nodes_sorted[:-1]
-                cand_nodes = nodes_sorted[first]
-                cand_pos = vi_sorted[first]
-                cand_gain = gain[sel][first]
+                cand_nodes, cand_gain, thr = found
                 better = cand_gain > best_gain[cand_nodes]
                 upd = cand_nodes[better]
-                pos = cand_pos[better]
                 best_gain[upd] = cand_gain[better]
                 best_feature[upd] = f
-                lo = xv[pos]
-                hi = xv[pos + 1]
-                thr = lo / 2.0 + hi / 2.0
-                thr = np.where((thr == hi) | ~np.isfinite(thr), lo, thr)
-                best_threshold[upd] = thr
+                best_threshold[upd] = thr[better]
 
         split_local = np.nonzero(best_feature >= 0)[0]
         if split_local.size == 0:

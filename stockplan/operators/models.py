@@ -213,7 +213,7 @@ def forest_predictions(standardized: DataFrame, future: DataFrame, n_trees: int
                           F.lit(None).cast("long").alias("qty"), *cols)
     rows = history.unionByName(ahead)
     spark = rows.sparkSession
-    n = partitions or max(spark.sparkContext.defaultParallelism * 2, 1)
+    n = partitions or max(spark.sparkContext.defaultParallelism * 4, 1)
     return (rows.repartition(n, "product_id")
             .groupBy("product_id")
             .applyInPandas(_forest_group(cols, n_trees, seed), schema=FOREST_OUTPUT))
