@@ -28,19 +28,22 @@ def _text(col: Column | str) -> Column:
 
 
 def _as_double(col: Column | str) -> Column:
-    """The trimmed text as a double when it is a number, else NULL."""
+    """The trimmed text as a double when it has the shape of a number, else NULL.
+
+    The shape check excludes ``inf`` and ``nan`` texts; an exponent too large
+    for a double still gives infinity, which callers treat as not finite.
+    """
     text = F.trim(_text(col))
-    value = F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
-    return F.when(~F.isnan(value) & (F.abs(value) != F.lit(float("inf"))), value)
+    return F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
 
 
 def is_number(col: Column | str) -> Column:
     """True when the text is a finite decimal number, false otherwise (NULL too)."""
-    return F.coalesce(_as_double(col).isNotNull(), F.lit(False))
+    return F.coalesce(F.abs(_as_double(col)) < F.lit(float("inf")), F.lit(False))
 
 
 def round_half_even(value: Column) -> Column:
-    """Round a double half to even and cast to long; out-of-range gives NULL."""
+    """Round a double half to even and cast to long; infinite or out of range gives NULL."""
     return F.rint(value).try_cast("long")
 
 
