@@ -205,17 +205,19 @@ def forest_predictions(standardized: DataFrame, future: DataFrame, n_trees: int
     """Forest predictions for each product's test rows and ``future`` rows.
 
     ``standardized`` holds history rows (``split`` train/test, standardised
-    features); ``future`` holds standardised horizon rows. Output:
+    features); ``future`` holds standardised horizon rows. Inputs already
+    hash-partitioned by product (as in a model run) need no ``partitions``;
+    otherwise pass one so the CPU-heavy fits spread over all cores. Output:
     ``product_id, day, split ('test' | 'future'), qty (NULL for future), prediction``.
     """
     history = standardized.select("product_id", "day", "split", F.col("qty").cast("long"), *cols)
     ahead = future.select("product_id", "day", F.lit("future").alias("split"),
                           F.lit(None).cast("long").alias("qty"), *cols)
     rows = history.unionByName(ahead)
-    spark = rows.sparkSession
-    n = partitions or max(spark.sparkContext.defaultParallelism * 4, 1)
-    return (rows.repartition(n, "product_id")
-            .groupBy("product_id")
+    if partitions:
+        # AQE sizes tasks by bytes, not CPU; a fixed count spreads the fits over all cores.
+        rows = rows.repartition(partitions, "product_id")
+    return (rows.groupBy("product_id")
             .applyInPandas(_forest_group(cols, n_trees, seed), schema=FOREST_OUTPUT))
 
 

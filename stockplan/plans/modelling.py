@@ -38,9 +38,21 @@ class ModelRun:
     end: date = YEAR_END
     forest_partitions: int | None = None
 
+    @cached_property
+    def partitions(self) -> int:
+        """Partitions of the per-product stage: the shuffle setting, at least 4 per core."""
+        spark = self.features.sparkSession
+        configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        return self.forest_partitions or max(configured, 4 * spark.sparkContext.defaultParallelism)
+
+    @cached_property
+    def keyed(self) -> DataFrame:
+        """Features hash-partitioned by product once; every later step reuses this layout."""
+        return self.features.repartition(self.partitions, "product_id")
+
     @cached_property
     def split(self) -> DataFrame:
-        return md.holdout_split(self.features, self.plan.test_size)
+        return md.holdout_split(self.keyed, self.plan.test_size)
 
     @cached_property
     def stats(self) -> DataFrame:
@@ -48,7 +60,7 @@ class ModelRun:
 
     @cached_property
     def state(self) -> DataFrame:
-        return fc.last_state(self.features)
+        return fc.last_state(self.keyed)
 
     @cached_property
     def future(self) -> DataFrame:
@@ -82,8 +94,7 @@ class ModelRun:
     @cached_property
     def forest(self) -> DataFrame:
         preds = md.forest_predictions(self.standardized, self.standardized_future,
-                                      self.plan.forest_trees, self.plan.forest_seed,
-                                      self.forest_partitions)
+                                      self.plan.forest_trees, self.plan.forest_seed)
         return materialize(preds)
 
     @cached_property
