@@ -12,11 +12,11 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockplan.functions.levels import markup_levels
+from stockplan.operators import evaluation as ev
 from stockplan.operators import models as md
 from stockplan.operators import series as sr
 from stockplan.operators.planning import markup_plan
-from stockplan.plans.inputs import cleaned_sales, materialize, settings
+from stockplan.plans.inputs import actuals, cleaned_sales, materialize, settings
 from stockplan.plans.modelling import YEAR_END, YEAR_START, ModelRun
 
 # The stand-in forecast moves history forward 53 weeks.
@@ -160,3 +160,14 @@ def stand_in_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
                      F.col("qty").alias("forecast_qty")))
     return (moved.join(catalog, "product_id")
             .select("product_id", "day", "product_name", "unit", "forecast_qty"))
+
+
+def forecast_accuracy_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy of the 2025 forecast against actuals, per model that made it.
+
+    Shows whether products forecast by the forest or by the linear model
+    track their actual monthly demand better.
+    """
+    run = _year_run(spark, data_dir)
+    comparison = ev.compare(run.forecast, ev.monthly_actual_totals(actuals(spark, data_dir)))
+    return ev.accuracy_by_model(comparison, md.best_models(run.scores))

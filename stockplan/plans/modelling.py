@@ -1,8 +1,9 @@
 """The model run: split, scaling, both models, holdout scores and the forecast.
 
 ``ModelRun`` wires the operators once so that every query built on it
-shares the same plan pieces; the forest predictions, the only CPU-heavy
-step, are materialised once and reused by the scores and the forecast.
+shares the same plan pieces. The forest predictions (the only CPU-heavy
+step), the linear coefficients and the scores are materialised once (one
+or two rows per product for the latter two) and reused by every consumer.
 """
 
 from __future__ import annotations
@@ -80,7 +81,7 @@ class ModelRun:
 
     @cached_property
     def linear(self) -> DataFrame:
-        return md.linear_fit(self.split, self.stats)
+        return materialize(md.linear_fit(self.split, self.stats))
 
     @cached_property
     def linear_test(self) -> DataFrame:
@@ -104,7 +105,7 @@ class ModelRun:
                 .unionByName(self.forest.where(F.col("split") == "test")
                              .select("product_id", F.lit(md.FOREST).alias("model"), "qty",
                                      "prediction")))
-        return md.holdout_scores(self.split, test)
+        return materialize(md.holdout_scores(self.split, test))
 
     @cached_property
     def forecast(self) -> DataFrame:
