@@ -15,7 +15,7 @@ batch writes the same rows under the same id, so replays change nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -75,10 +75,10 @@ def start_daily_demand(spark: SparkSession, stream: DataFrame, changes: str, lat
 def current_totals(spark: SparkSession, changes: str, schema) -> DataFrame:
     """Latest total per (day, product, name, unit) from the change table."""
     rows = spark.read.schema(schema).parquet(changes)
-    latest = Window.partitionBy(*DAILY_KEYS)
-    return (rows.withColumn("_last", F.max("batch_id").over(latest))
-            .where(F.col("batch_id") == F.col("_last"))
-            .dropDuplicates(list(DAILY_KEYS))
+    # A replayed batch repeats its rows under the same id, so any row of the
+    # latest batch is the current total; max_by combines map-side.
+    return (rows.groupBy(*DAILY_KEYS)
+            .agg(F.max_by("qty", "batch_id").alias("qty"))
             .select(*DAILY_KEYS, "qty"))
 
 

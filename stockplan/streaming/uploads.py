@@ -11,7 +11,7 @@ nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -33,18 +33,20 @@ def start_upload_ingest(stream: DataFrame, folder: str, checkpoint: str,
     return writer.start()
 
 
-def _latest(df: DataFrame, keys) -> DataFrame:
-    first = Window.partitionBy(*keys).orderBy("batch_id")
-    return (df.withColumn("_n", F.row_number().over(first)).where(F.col("_n") == 1)
-            .drop("_n", "batch_id"))
+def _first_batch(df: DataFrame, keys) -> DataFrame:
+    """One row per key, from the earliest batch that wrote it (replays repeat it)."""
+    rest = [c for c in df.columns if c not in keys and c != "batch_id"]
+    picked = df.groupBy(*keys).agg(F.min_by(F.struct(*rest), "batch_id").alias("_row"))
+    return picked.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in rest]).select(
+        *[c for c in df.columns if c != "batch_id"])
 
 
 def ingested_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Parsed lines, one row per (file_name, line_no)."""
-    return _latest(spark.read.parquet(f"{folder}/lines"), ["file_name", "line_no"])
+    return _first_batch(spark.read.parquet(f"{folder}/lines"), ["file_name", "line_no"])
 
 
 def rejected_files(spark: SparkSession, folder: str) -> DataFrame:
     """Header report rows of files missing required names."""
-    heads = _latest(spark.read.parquet(f"{folder}/headers"), ["file_name"])
+    heads = _first_batch(spark.read.parquet(f"{folder}/headers"), ["file_name"])
     return heads.where(F.col("status") != "ok")
