@@ -58,6 +58,17 @@ def safety_levels(mean: Column, std: Column, lead_time_days: float,
     return tuple(rint_long(F.greatest(v, zero)) for v in (low, ideal, high))
 
 
+# Deviation assumed for a single demand figure, as a share of that demand.
+SCALAR_DEVIATION_SHARE = 0.3
+
+
+def scalar_safety_levels(demand: Column, lead_time_days: float,
+                         z: float = SERVICE_Z) -> tuple[Column, Column, Column]:
+    """Safety-stock levels for one demand figure, with deviation 0.3 x demand."""
+    d = demand.cast("double")
+    return safety_levels(d, d * F.lit(SCALAR_DEVIATION_SHARE), lead_time_days, z)
+
+
 def to_demand(prediction: Column) -> Column:
     """A raw model prediction as whole units: NaN and NULL give 0, clipped at 0."""
     p = F.coalesce(F.nanvl(prediction.cast("double"), F.lit(0.0)), F.lit(0.0))

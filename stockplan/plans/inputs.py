@@ -51,7 +51,11 @@ def materialize(df: DataFrame) -> DataFrame:
     there (they survive the loss of executors); otherwise they are persisted
     to memory and disk, and lost blocks are recomputed from the lineage.
     """
-    if checkpoint_dir(df.sparkSession):
+    spark = df.sparkSession
+    shared = checkpoint_dir(spark)
+    if shared:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(shared)
         return df.checkpoint(eager=True)
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
     kept.count()

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from stockplan.functions.dates import date_status, parse_day_first, year_month_start
-from stockplan.functions.levels import markup_levels, pct_error, safety_levels, to_demand
+from stockplan.functions.levels import (markup_levels, pct_error, safety_levels,
+                                        scalar_safety_levels, to_demand)
 from stockplan.functions.quantity import (is_number, lenient_qty, rejection_reason, strict_qty,
                                           strict_rejected)
 
@@ -91,3 +92,9 @@ def test_pct_error(spark):
                                "f long, a long")
     got = [r[0] for r in df.select(pct_error(F.col("f"), F.col("a"))).collect()]
     assert got == [10.0, -10.0, 0.0, 100.0, -66.67, 2.68]
+
+
+def test_scalar_safety_levels(spark):
+    df = spark.createDataFrame([(100.0,)], "d double")
+    lo, mid, hi = scalar_safety_levels(F.col("d"), 7)
+    assert tuple(df.select(lo, mid, hi).collect()[0]) == (154, 254, 304)
