@@ -44,8 +44,8 @@ def strip_cr(line: Column) -> Column:
 
 def field_count(line: Column) -> Column:
     """Number of fields, counting only commas outside double quotes."""
-    unquoted = F.regexp_replace(line, r'"[^"]*"', "")
-    return F.length(unquoted) - F.length(F.regexp_replace(unquoted, ",", "")) + 1
+    unquoted = F.when(F.instr(line, '"') == 0, line).otherwise(F.regexp_replace(line, r'"[^"]*"', ""))
+    return F.length(unquoted) - F.length(F.replace(unquoted, F.lit(","), F.lit(""))) + 1
 
 
 def header_names(header: Column) -> Column:
@@ -55,9 +55,13 @@ def header_names(header: Column) -> Column:
 
 
 def split_fields(line: Column) -> Column:
-    """Fields split at commas outside quotes, each with surrounding quotes removed."""
-    return F.transform(F.split(line, _SPLIT_FIELDS, -1),
-                       lambda f: F.regexp_replace(f, r'^"(.*)"$', "$1"))
+    """Fields split at commas outside quotes, each with surrounding quotes removed.
+
+    Lines without any double quote take a plain split at every comma.
+    """
+    quoted = F.transform(F.split(line, _SPLIT_FIELDS, -1),
+                         lambda f: F.regexp_replace(f, r'^"(.*)"$', "$1"))
+    return F.when(F.instr(line, '"') == 0, F.split(line, ",", -1)).otherwise(quoted)
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
