@@ -24,9 +24,9 @@ DISTINCT_RSD = 0.01
 def approx_trim_bounds(raw: DataFrame, lower: float = 0.05, upper: float = 0.95) -> DataFrame:
     """Trim bounds from approximate quantiles, with exact line counts for those bounds."""
     lines = dated_lines(parse_sale_lines(raw))
-    bounds = lines.agg(F.percentile_approx("qty", [lower, upper], QUANTILE_ACCURACY).alias("b"))
-    lo = bounds.select(F.col("b")[0].cast("double")).scalar()
-    hi = bounds.select(F.col("b")[1].cast("double")).scalar()
+    row = lines.agg(F.percentile_approx("qty", [lower, upper], QUANTILE_ACCURACY).alias("b")).first()
+    values = row["b"] if row and row["b"] else [None, None]
+    lo, hi = (F.lit(v).cast("double") for v in values)
     inside = (F.col("qty") >= lo) & (F.col("qty") <= hi)
     counts = lines.agg(F.count(F.lit(1)).alias("lines_in"), F.count(F.when(inside, 1)).alias("kept"))
     return counts.select(lo.alias("lower_bound"), hi.alias("upper_bound"),

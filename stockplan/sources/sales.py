@@ -12,8 +12,10 @@ quantities still as text. The load
 
 The bounds come from one exact ``percentile`` aggregate, which keeps a count
 per distinct value; quantities are whole numbers, so that map stays small
-however many lines there are. The filter reads the bounds as scalar
-subqueries, so the plan stays lazy and no pair of tables is crossed.
+however many lines there are. The aggregate runs once and its two numbers
+become literals of the filter, so no pair of tables is crossed and every
+later branch of a plan over the cleaned lines is identical (Spark reuses
+its shuffles instead of repeating the load).
 """
 
 from __future__ import annotations
@@ -105,17 +107,22 @@ def quantile_bounds(lines: DataFrame, lower: float = 0.05, upper: float = 0.95,
     )
 
 
-def within_bounds(qty: Column, bounds: DataFrame) -> Column:
-    """Predicate ``lower_bound <= qty <= upper_bound`` with the bounds as scalar subqueries."""
-    lo = bounds.select("lower_bound").scalar()
-    hi = bounds.select("upper_bound").scalar()
+def bound_values(lines: DataFrame, lower: float = 0.05,
+                 upper: float = 0.95) -> tuple[float | None, float | None]:
+    """The two trim bounds as numbers (None when there are no lines); one aggregate job."""
+    row = quantile_bounds(lines, lower, upper).first()
+    return (row["lower_bound"], row["upper_bound"]) if row else (None, None)
+
+
+def within_bounds(qty: Column, bounds: tuple[float | None, float | None]) -> Column:
+    """Predicate ``lower_bound <= qty <= upper_bound`` (NULL when there are no bounds)."""
+    lo, hi = (F.lit(b).cast("double") for b in bounds)
     return (qty >= lo) & (qty <= hi)
 
 
 def trim_outliers(lines: DataFrame, lower: float = 0.05, upper: float = 0.95) -> DataFrame:
     """Keep lines whose ``qty`` lies within the global quantile bounds (rows removed, not capped)."""
-    bounds = quantile_bounds(lines, lower, upper)
-    return lines.where(within_bounds(F.col("qty"), bounds))
+    return lines.where(within_bounds(F.col("qty"), bound_values(lines, lower, upper)))
 
 
 def load_sales(raw: DataFrame, lower: float = 0.05, upper: float = 0.95,
