@@ -48,15 +48,21 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage.
 
     With a shared checkpoint folder configured the rows are checkpointed
-    there (they survive the loss of executors); otherwise they are persisted
-    to memory and disk, and lost blocks are recomputed from the lineage.
+    there (they survive the loss of executors). The rows are cached while the
+    checkpoint is written, since writing it would otherwise compute them a
+    second time, and the cache is released once the checkpoint exists.
+    Without a checkpoint folder the rows stay persisted to memory and disk,
+    and lost blocks are recomputed from the lineage.
     """
     spark = df.sparkSession
-    shared = checkpoint_dir(spark)
-    if shared:
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(shared)
-        return df.checkpoint(eager=True)
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    kept.count()
-    return kept
+    shared = checkpoint_dir(spark)
+    if not shared:
+        kept.count()
+        return kept
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(shared)
+    try:
+        return kept.checkpoint(eager=True)
+    finally:
+        kept.unpersist()
