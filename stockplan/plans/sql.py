@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the exactly-defined queries return.
+"""SQL statements (DuckDB dialect) of what the exactly-defined queries return.
 
 Each constant is a single SELECT over the stored tables registered as views
 under their own names (``sale_history``, ``monthly_demand``, ``export_lines``,

@@ -1,4 +1,4 @@
-"""Every query with reference SQL returns exactly the rows that SQL states."""
+"""Every query with an SQL statement returns exactly the rows that statement gives."""
 
 import pytest
 
@@ -13,19 +13,19 @@ for module in (loading, exports, forecasting, reporting, jobs, streams):
             QUERIES[name] = getattr(module, name)
 
 
-def test_every_reference_query_exists():
+def test_every_stated_query_exists():
     assert set(ORACLE_SQL) <= set(QUERIES)
 
 
 @pytest.mark.parametrize("name", sorted(ORACLE_SQL))
-def test_matches_reference_sql(spark, sf001, name):
+def test_matches_sql_statement(spark, sf001, name):
     actual = QUERIES[name](spark, sf001).toPandas()
     expected = duck(sf001, ORACLE_SQL[name])
     assert_same_rows(actual, expected)
 
 
 @pytest.mark.parametrize("name", sorted(ORACLE_SQL))
-def test_matches_reference_sql_on_odd_rows(spark, odd, name):
+def test_matches_sql_statement_on_odd_rows(spark, odd, name):
     actual = QUERIES[name](spark, odd).toPandas()
     expected = duck(odd, ORACLE_SQL[name])
     assert_same_rows(actual, expected)
