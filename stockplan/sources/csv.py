@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stockplan.sources.exports import classified_lines
+
 # Header names of the sales export and the fields they carry.
 SALES_HEADER = {"DT_VENDA": "sale_date", "CD_PRODUTO": "product_code",
                 "DS_PRODUTO": "product_name", "UND_MED": "unit", "QTD_SAIDA": "qty"}
@@ -46,8 +48,16 @@ def _bind(raw: DataFrame, names: list[str], mapping: dict[str, str]) -> DataFram
     return df.drop(*[c for c in df.columns if c.startswith(("_dup", "_extra"))])
 
 
-def read_sales_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Sales CSV files as raw sale lines (all fields text; codes as longs)."""
+def read_sales_csv(spark: SparkSession, path: str, repair: bool = False) -> DataFrame:
+    """Sales CSV files as raw sale lines (all fields text; codes as longs).
+
+    With ``repair=True`` each file is read as lines and parsed with the
+    export rules: fields bound by that file's own header, decimal commas
+    repaired in files that need it, blank and over-long lines skipped. Line
+    numbers are then known; the arrival time is the file's modification time.
+    """
+    if repair:
+        return _repaired_sales(spark, path)
     names = _header_names(spark, path)
     raw = (spark.read.option("header", "true").option("escape", '"')
            .option("inferSchema", "false").option("mode", "PERMISSIVE").csv(path))
@@ -65,6 +75,21 @@ def read_sales_csv(spark: SparkSession, path: str) -> DataFrame:
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at"))
 
 
+def _repaired_sales(spark: SparkSession, path: str) -> DataFrame:
+    arrivals = (spark.read.text(path, wholetext=True)
+                .select(F.col("_metadata.file_name").alias("file_name"),
+                        F.col("_metadata.file_modification_time").cast("timestamp_ntz")
+                        .alias("received_at")))
+    fields = classified_lines(read_export_files(spark, path)).where(
+        F.col("defect").isNull() | (F.col("defect") == "short"))
+    return (fields.join(arrivals, "file_name")
+            .select(F.col("file_name").alias("source_file"), "line_no",
+                    F.col("dt").alias("sale_date"),
+                    F.trim(F.col("code")).try_cast("long").alias("product_code"),
+                    F.col("name").alias("product_name"), "unit", F.col("qty_text").alias("qty"),
+                    "received_at"))
+
+
 def read_export_files(spark: SparkSession, path: str) -> DataFrame:
     """Upload files as ``file_name, line_no, line`` (line 1 is the header)."""
     files = spark.read.text(path, wholetext=True).select(

@@ -44,3 +44,13 @@ def test_actuals_csv(spark, scratch_dir):
     _write(scratch_dir, "a.csv", 'ANOMES_VENDA,CD_PRODUTO,DS_PRODUTO,QTD_SAIDA\r\n"202503","0042","RICE",7\r\n')
     rows = load_actuals(read_actuals_csv(spark, scratch_dir)).collect()
     assert [tuple(r) for r in rows] == [(dt.date(2025, 3, 1), 42, "RICE", 7)]
+
+
+def test_sales_csv_repair(spark, scratch_dir):
+    # Made-up export quoting every field but the quantity, with decimal commas.
+    _write(scratch_dir, "s.csv", '"DT_VENDA","CD_PRODUTO","DS_PRODUTO","UND_MED","QTD_SAIDA"\n'
+                                 '"05/01/2024","1","RICE, WHITE","KG",1,5\n"06/01/2024","2","OIL","UN",3\n')
+    raw = read_sales_csv(spark, scratch_dir, repair=True)
+    rows = sorted(tuple(r) for r in load_sales(raw, 0.0, 1.0).select(
+        "line_no", "product_id", "product_name", "unit", "qty").collect())
+    assert rows == [(2, 1, "RICE, WHITE", "KG", 2), (3, 2, "OIL", "UN", 3)]
