@@ -16,7 +16,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockplan.sources.exports import classified_lines
@@ -76,11 +76,9 @@ def read_sales_csv(spark: SparkSession, path: str, repair: bool = False) -> Data
 
 
 def _repaired_sales(spark: SparkSession, path: str) -> DataFrame:
-    arrivals = (spark.read.text(path, wholetext=True)
-                .select(F.col("_metadata.file_name").alias("file_name"),
-                        F.col("_metadata.file_modification_time").cast("timestamp_ntz")
-                        .alias("received_at")))
-    fields = classified_lines(read_export_files(spark, path)).where(
+    lines = _file_lines(spark, path)
+    arrivals = lines.groupBy("file_name").agg(F.max("received_at").alias("received_at"))
+    fields = classified_lines(lines.drop("received_at")).where(
         F.col("defect").isNull() | (F.col("defect") == "short"))
     return (fields.join(arrivals, "file_name")
             .select(F.col("file_name").alias("source_file"), "line_no",
@@ -90,16 +88,23 @@ def _repaired_sales(spark: SparkSession, path: str) -> DataFrame:
                     "received_at"))
 
 
-def read_export_files(spark: SparkSession, path: str) -> DataFrame:
-    """Upload files as ``file_name, line_no, line`` (line 1 is the header)."""
+def _file_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``file_name, received_at, line_no, line`` with the file's modification time."""
     files = spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_name").alias("file_name"), "value")
-    lines = files.select("file_name", F.posexplode(F.split("value", "\n")).alias("pos", "line"))
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at"),
+        F.split("value", "\n").alias("parts"))
+    lines = files.select("file_name", "received_at", F.size("parts").alias("n"),
+                         F.posexplode("parts").alias("pos", "line"))
     # A final line end leaves one empty trailing element, which is not a line.
-    last = F.max("pos").over(Window.partitionBy("file_name"))
-    return (lines.withColumn("_last", last)
-            .where(~((F.col("pos") == F.col("_last")) & (F.col("line") == "")))
-            .select("file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "line"))
+    return (lines.where(~((F.col("pos") == F.col("n") - 1) & (F.col("line") == "")))
+            .select("file_name", "received_at", (F.col("pos") + 1).cast("long").alias("line_no"),
+                    "line"))
+
+
+def read_export_files(spark: SparkSession, path: str) -> DataFrame:
+    """Upload files as ``file_name, line_no, line`` (line 1 is the header)."""
+    return _file_lines(spark, path).drop("received_at")
 
 
 def read_actuals_csv(spark: SparkSession, path: str) -> DataFrame:
