@@ -371,6 +371,34 @@ WHERE product_id IS NOT NULL AND product_name IS NOT NULL AND unit IS NOT NULL
   AND received_at < CAST(day + INTERVAL 36 DAY AS TIMESTAMP)
 GROUP BY ALL"""
 
+EXPORT_HEADER_CHECK_SQL = """WITH clean AS (
+  SELECT file_name, line_no, regexp_replace(line, '\r$', '') AS line FROM export_lines),
+heads AS (
+  SELECT file_name,
+         list_transform(string_split(line, ','),
+                        lambda x: trim(regexp_replace(trim(x), '^"|"$', '', 'g'))) AS names
+  FROM clean WHERE line_no = 1),
+widest AS (
+  SELECT file_name,
+         max(CASE WHEN line_no > 1 AND line <> ''
+                  THEN length(regexp_replace(line, '"[^"]*"', '', 'g'))
+                       - length(replace(regexp_replace(line, '"[^"]*"', '', 'g'), ',', '')) + 1 END) AS widest,
+         CAST(count(*) FILTER (WHERE line_no > 1) AS BIGINT) AS n_data_lines
+  FROM clean GROUP BY file_name),
+report AS (
+  SELECT w.file_name, coalesce(h.names, []::VARCHAR[]) AS names, w.widest, w.n_data_lines
+  FROM widest w LEFT JOIN heads h USING (file_name))
+SELECT file_name,
+       CASE WHEN len(list_filter(['DT_VENDA', 'CD_PRODUTO', 'DS_PRODUTO', 'UND_MED', 'QTD_SAIDA'],
+                                 lambda r: NOT list_contains(names, r))) = 0 THEN 'ok' ELSE 'missing_columns' END AS status,
+       list_filter(['DT_VENDA', 'CD_PRODUTO', 'DS_PRODUTO', 'UND_MED', 'QTD_SAIDA'],
+                   lambda r: NOT list_contains(names, r)) AS missing,
+       list_filter(names, lambda x, i: len(list_filter(names, lambda y: y = x)) > 1
+                                    AND list_position(names, x) = i) AS duplicated,
+       coalesce(widest > len(names), false) AS needs_repair,
+       n_data_lines
+FROM report"""
+
 ORACLE_SQL = {
     "sales_history_load": SALES_HISTORY_LOAD_SQL,
     "quantity_rounding": QUANTITY_ROUNDING_SQL,
@@ -408,6 +436,7 @@ ORACLE_SQL = {
     "stock_shortfall_months": STOCK_SHORTFALL_MONTHS_SQL,
     "unmatched_forecast_actuals": UNMATCHED_FORECAST_ACTUALS_SQL,
     "stand_in_compare_run": FORECAST_ACTUALS_COMPARISON_SQL,
+    "export_header_check": EXPORT_HEADER_CHECK_SQL,
     "sales_stream_ingest": SALES_STREAM_INGEST_SQL,
     "streaming_daily_demand": STREAMING_DAILY_DEMAND_SQL,
 }
