@@ -399,6 +399,60 @@ SELECT file_name,
        n_data_lines
 FROM report"""
 
+_EXPORT_FIELDS = """WITH clean AS (
+  SELECT file_name, line_no, line AS raw_line, regexp_replace(line, '\r$', '') AS line FROM export_lines),
+heads AS (
+  SELECT file_name,
+         list_transform(string_split(line, ','),
+                        lambda x: trim(regexp_replace(trim(x), '^"|"$', '', 'g'))) AS names
+  FROM clean WHERE line_no = 1),
+counted AS (
+  SELECT c.*, length(regexp_replace(line, '"[^"]*"', '', 'g'))
+              - length(replace(regexp_replace(line, '"[^"]*"', '', 'g'), ',', '')) + 1 AS width
+  FROM clean c),
+files AS (
+  SELECT h.file_name, h.names,
+         coalesce(max(c.width) FILTER (WHERE c.line_no > 1 AND c.line <> '') > len(h.names), false) AS repair
+  FROM heads h JOIN counted c USING (file_name)
+  WHERE len(list_filter(['DT_VENDA', 'CD_PRODUTO', 'DS_PRODUTO', 'UND_MED', 'QTD_SAIDA'],
+                        lambda r: NOT list_contains(h.names, r))) = 0
+  GROUP BY h.file_name, h.names),
+protected AS (
+  -- Parts at even positions of a split at '"' lie inside quotes: hide their commas; in
+  -- files needing repair, join digit,digit in the other parts (twice, for runs like 1,2,3).
+  SELECT c.file_name, c.line_no, c.raw_line, c.line, f.names,
+         array_to_string(list_transform(string_split(c.line, '"'), lambda p, i:
+             CASE WHEN i % 2 = 0 THEN replace(p, ',', chr(1))
+                  WHEN f.repair THEN regexp_replace(regexp_replace(p, '([0-9]),([0-9])', '\\1.\\2', 'g'),
+                                                    '([0-9]),([0-9])', '\\1.\\2', 'g')
+                  ELSE p END), '"') AS joined
+  FROM clean c JOIN files f USING (file_name) WHERE c.line_no > 1),
+fields AS (
+  SELECT file_name, line_no, raw_line, line, names,
+         list_transform(string_split(joined, ','),
+                        lambda x: regexp_replace(replace(x, chr(1), ','), '^"(.*)"$', '\\1')) AS fields
+  FROM protected),
+bound AS (
+  SELECT *, CASE WHEN line = '' THEN 'blank' WHEN len(fields) < len(names) THEN 'short'
+                 WHEN len(fields) > len(names) THEN 'long' END AS defect,
+         fields[list_position(names, 'DT_VENDA')] AS sale_date,
+         fields[list_position(names, 'CD_PRODUTO')] AS code,
+         fields[list_position(names, 'DS_PRODUTO')] AS product_name,
+         fields[list_position(names, 'UND_MED')] AS unit,
+         fields[list_position(names, 'QTD_SAIDA')] AS qty
+  FROM fields)"""
+
+EXPORT_FILES_LOAD_SQL = f"""{_EXPORT_FIELDS}
+SELECT file_name, line_no, {_DAY} AS day, TRY_CAST(trim(code) AS BIGINT) AS product_id,
+       product_name, unit, {_LENIENT_QTY} AS qty
+FROM bound
+WHERE (defect IS NULL OR defect = 'short') AND ({_DAY}) IS NOT NULL"""
+
+EXPORT_LINE_REJECTS_SQL = f"""{_EXPORT_FIELDS}
+SELECT file_name, line_no, coalesce(defect, 'bad_date') AS reason, raw_line AS line
+FROM bound
+WHERE defect IS NOT NULL OR ({_DAY}) IS NULL"""
+
 ORACLE_SQL = {
     "sales_history_load": SALES_HISTORY_LOAD_SQL,
     "quantity_rounding": QUANTITY_ROUNDING_SQL,
@@ -437,6 +491,9 @@ ORACLE_SQL = {
     "unmatched_forecast_actuals": UNMATCHED_FORECAST_ACTUALS_SQL,
     "stand_in_compare_run": FORECAST_ACTUALS_COMPARISON_SQL,
     "export_header_check": EXPORT_HEADER_CHECK_SQL,
+    "export_files_load": EXPORT_FILES_LOAD_SQL,
+    "export_line_rejects": EXPORT_LINE_REJECTS_SQL,
+    "export_upload_stream_ingest": EXPORT_FILES_LOAD_SQL,
     "sales_stream_ingest": SALES_STREAM_INGEST_SQL,
     "streaming_daily_demand": STREAMING_DAILY_DEMAND_SQL,
 }
