@@ -24,6 +24,10 @@ _STATUS = (f"CASE WHEN sale_date IS NULL OR trim(sale_date) = '' THEN 'missing'
            f"WHEN ({_DAY}) IS NOT NULL THEN 'ok' ELSE 'invalid' END")
 _BLANK_QTY = "(trim(qty) IS NULL OR trim(qty) = '' OR lower(trim(qty)) = 'nan')"
 
+# The day of a ``sale_date`` text and the lenient whole units of a ``qty`` text, as SQL.
+SALE_DAY_EXPR = _DAY
+LENIENT_QTY_EXPR = _LENIENT_QTY
+
 _PARSED = f"""parsed AS (
   SELECT source_file, line_no, sale_date AS raw_date, qty AS raw_qty, {_DAY} AS day,
          CAST(product_code AS BIGINT) AS product_id, product_name, unit,

@@ -1,7 +1,8 @@
 """Approximate queries against exact counts, within their stated tolerances."""
 
 from stockplan.plans import loading
-from stockplan.plans.sql import _DAY, _LENIENT_QTY
+from stockplan.plans.sql import LENIENT_QTY_EXPR as _LENIENT_QTY
+from stockplan.plans.sql import SALE_DAY_EXPR as _DAY
 from tests.helpers import duck
 
 
