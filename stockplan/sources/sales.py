@@ -81,11 +81,13 @@ def dated_lines(parsed: DataFrame) -> DataFrame:
 
 
 def first_rejected_quantity(raw: DataFrame) -> str | None:
-    """The first quantity text that the strict rule rejects, or None.
+    """The first quantity text, in file and line order, that the strict rule rejects, or None.
 
-    Scans only the quantity column and stops at the first hit.
+    A distributed top-1 over the rejected lines; only three columns are read.
     """
-    hit = raw.where(strict_rejected(F.col("qty"))).select("qty").limit(1).collect()
+    hit = (raw.where(strict_rejected(F.col("qty")))
+           .select("source_file", "line_no", "qty")
+           .orderBy("source_file", "line_no").limit(1).collect())
     return hit[0]["qty"] if hit else None
 
 
