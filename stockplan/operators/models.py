@@ -249,6 +249,8 @@ def holdout_scores(split: DataFrame, predictions: DataFrame) -> DataFrame:
     scored = models.join(errors, ["product_id", "model"], "left")
     r2 = F.when((F.col("n_test") >= 2) & (F.col("n_train") >= 1) & F.col("sse").isNotNull(),
                 _r2(F.col("sse"), sst))
+    # NaN sorts above every number in Spark, so a NaN score would win; it counts as unscored.
+    r2 = F.when(~F.isnan(r2), r2)
     scored = scored.select("product_id", "model", r2.alias("r2"), "n_test")
     by_product = Window.partitionBy("product_id")
     # Higher r2 wins; on equal r2 the forest wins.
