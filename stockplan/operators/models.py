@@ -5,7 +5,7 @@ Each function is one Spark job over all products; there is no driver loop.
 * ``holdout_split``: the last ``ceil(test_size * n)`` days of each product are test rows.
 * ``scaling_stats``: training mean and population deviation (1 when 0) per feature.
 * ``linear_fit``: least squares on standardised features. The sufficient
-  statistics (means and the 6 x 6 covariance of features, plus their
+  statistics (the 6 x 6 covariance of the centred features, plus their
   covariance with ``qty``) are JVM aggregates; only one small row per product
   reaches Python, where a batched pseudo-inverse gives the minimum-norm
   solution when features are constant or collinear.
@@ -61,14 +61,17 @@ def holdout_split(features: DataFrame, test_size: float = 0.2) -> DataFrame:
 
 
 def scaling_stats(split: DataFrame, cols=FEATURE_COLUMNS) -> DataFrame:
-    """One wide row per product with training rows: ``n_train``, ``mean_<f>``, ``scale_<f>``."""
+    """One wide row per product with training rows: ``n_train``, ``train_mean_qty``
+    (when there is a ``qty`` column), ``mean_<f>`` and ``scale_<f>``."""
+    has_qty = "qty" in split.columns
     aggs = [F.count(F.lit(1)).alias("n_train")]
+    aggs += [F.avg("qty").alias("train_mean_qty")] if has_qty else []
     for c in cols:
         aggs.append(F.avg(c).alias(f"mean_{c}"))
         aggs.append(F.stddev_pop(c).alias(f"std_{c}"))
     wide = split.where(F.col("split") == "train").groupBy("product_id").agg(*aggs)
     return wide.select(
-        "product_id", "n_train",
+        "product_id", "n_train", *(["train_mean_qty"] if has_qty else []),
         *[F.col(f"mean_{c}") for c in cols],
         *[F.when(F.col(f"std_{c}") == 0, F.lit(1.0)).otherwise(F.col(f"std_{c}"))
           .alias(f"scale_{c}") for c in cols])
@@ -98,13 +101,21 @@ def _pairs(cols):
 
 
 def linear_moments(split: DataFrame, stats: DataFrame, cols=FEATURE_COLUMNS) -> DataFrame:
-    """Per product: training covariances of features and of features with ``qty``."""
-    train = split.where(F.col("split") == "train")
-    aggs = [F.avg("qty").alias("mean_qty")]
+    """Per product: training covariances of features and of features with ``qty``.
+
+    Features are centred on their training means first (a two-pass form,
+    numerically stable), so every moment is a plain mean of products, which
+    aggregates map-side with small buffers. ``split`` and ``stats`` are both
+    keyed by product, so the join needs no shuffle of its own in a model run.
+    """
+    train = split.where(F.col("split") == "train").join(stats, "product_id")
+    centred = {c: F.col(c) - F.col(f"mean_{c}") for c in cols}
+    qty = F.col("qty").cast("double") - F.col("train_mean_qty")
+    aggs = []
     for i, j in _pairs(cols):
-        aggs.append(F.covar_pop(cols[i], cols[j]).alias(f"cov_{i}_{j}"))
+        aggs.append(F.avg(centred[cols[i]] * centred[cols[j]]).alias(f"cov_{i}_{j}"))
     for i, c in enumerate(cols):
-        aggs.append(F.covar_pop(c, F.col("qty").cast("double")).alias(f"covy_{i}"))
+        aggs.append(F.avg(centred[c] * qty).alias(f"covy_{i}"))
     moments = train.groupBy("product_id").agg(*aggs)
     return moments.join(stats, "product_id")
 
@@ -151,8 +162,8 @@ def linear_fit(split: DataFrame, stats: DataFrame, cols=FEATURE_COLUMNS) -> Data
         F.struct(*[F.col(f"cov_{i}_{j}") for i, j in pairs]),
         F.struct(*[F.col(f"covy_{i}") for i in range(len(cols))]),
         F.struct(*[F.col(f"scale_{c}") for c in cols]))
-    solved = moments.select("product_id", "mean_qty", "n_train", coefs.alias("c"))
-    return solved.select("product_id", F.col("mean_qty").alias("intercept"),
+    solved = moments.select("product_id", "train_mean_qty", "n_train", coefs.alias("c"))
+    return solved.select("product_id", F.col("train_mean_qty").alias("intercept"),
                          *[F.col(f"c.coef_{c}").alias(f"coef_{c}") for c in cols],
                          "n_train")
 
