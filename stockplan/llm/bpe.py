@@ -168,9 +168,11 @@ def encode_documents(docs: DataFrame, definition: str) -> DataFrame:
     return map_texts(docs, start, {"ids": "binary"})
 
 
-def round_trip(docs: DataFrame, definition: str) -> DataFrame:
+def round_trip(docs: DataFrame, definition: str, with_ids: bool = False) -> DataFrame:
     """``doc_id``, number of tokens, and digests of the ids and of the text decoded from them.
 
+    ``with_ids`` adds the ids themselves, as ``encode_documents`` gives them.
+
     Null and empty texts have no tokens. Rows are encoded one by one, so repeats stay repeated.
     """
 
@@ -179,10 +181,10 @@ def round_trip(docs: DataFrame, definition: str) -> DataFrame:
 
         def compute(texts):
             ids = list(map(encoder.encode, strings(texts)))
-            return {"n_tokens": [len(i) // 4 for i in ids],
+            return {"ids": ids, "n_tokens": [len(i) // 4 for i in ids],
                     "ids_sha256": [hashlib.sha256(i).hexdigest() for i in ids],
                     "decoded_sha256": [hashlib.sha256(encoder.decode(i).encode()).hexdigest() for i in ids]}
 
         return compute
 
-    return map_texts(docs, start, FIELDS)
+    return map_texts(docs, start, FIELDS | ({"ids": "binary"} if with_ids else {}))

@@ -6,7 +6,19 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockplan.llm import bpe, fingerprints, licenses, simhash
+from stockplan.llm import (
+    bpe,
+    contamination,
+    fingerprints,
+    language_model,
+    licenses,
+    pii,
+    quality,
+    repeats,
+    simhash,
+    toxicity,
+)
+from stockplan.llm.labels import remainder
 from stockplan.sources.tables import read_table
 
 
@@ -33,3 +45,36 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, vocabulary: str | None =
     """
     path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return bpe.round_trip(read_table(spark, data_dir, "documents"), bpe.load_definition(path))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of each document; a fifth of the documents is held out of training."""
+    docs, labels = (read_table(spark, data_dir, t) for t in ("documents", "labels"))
+    return toxicity.score_toxicity(docs, labels, held_out=remainder(5) == 0)
+
+
+def personal_data_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data and secrets in each document."""
+    return pii.scan_personal_data(read_table(spark, data_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents with the benchmark items they contain."""
+    docs, benchmark = (read_table(spark, data_dir, t) for t in ("documents", "benchmark"))
+    return contamination.find_leaks(docs, benchmark)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of each document; a third of the documents is held out of training."""
+    docs, labels = (read_table(spark, data_dir, t) for t in ("documents", "labels"))
+    return quality.score_quality(docs, labels, held_out=remainder(3) == 1)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probability of each document; a tenth of the documents is held out of training."""
+    return language_model.score_texts(read_table(spark, data_dir, "documents"), held_out=remainder(10) == 0)
+
+
+def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without strings of 200 bytes that occur elsewhere."""
+    return repeats.remove_repeats(read_table(spark, data_dir, "documents"), least=200)

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockplan.llm.suffixes import repeated_parts
-from stockplan.llm.texts import pieces, stored, utf8
+from stockplan.llm.texts import pack_texts, pieces, stored, unpack_text, utf8
 
 LEAST = 200
 GRAM = 50
@@ -112,28 +112,6 @@ def _fragment_table(docs: DataFrame, least: int) -> DataFrame:
         cut, "ref bigint, start bigint, size bigint, key bigint, content bigint, loop boolean")
 
 
-def _pack(docs: DataFrame) -> DataFrame:
-    """The texts compressed, as they travel between tasks."""
-    codec = "zstd"
-
-    def pack(batches):
-        for piece in pieces(batches):
-            texts = utf8(piece.column("text"))
-            rest = [piece.column(c) for c in piece.schema.names if c != "text"]
-            names = [c for c in piece.schema.names if c != "text"]
-            yield pa.RecordBatch.from_arrays(
-                [*rest, pa.array([len(t) for t in texts], pa.int64()),
-                 pa.array([pa.compress(t, codec, asbytes=True) for t in texts], pa.binary())],
-                names=[*names, "n_bytes", "packed"])
-
-    fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in docs.schema if f.name != "text")
-    return docs.mapInArrow(pack, f"{fields}, n_bytes bigint, packed binary")
-
-
-def _unpack(packed: bytes, size: int) -> bytes:
-    return pa.decompress(packed, size, "zstd", asbytes=True) if size else b""
-
-
 def _fragment_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """``key, content, part`` (bytes) of the fragments in ``wanted``, fetched from their documents."""
     lists = wanted.groupBy("ref").agg(F.collect_list(F.struct("key", "content", "start", "size")).alias("cuts"))
@@ -142,14 +120,14 @@ def _fragment_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
         for batch in batches:
             for row in range(batch.num_rows):
                 one = batch.slice(row, 1).to_pylist()[0]
-                text = _unpack(one["packed"], one["n_bytes"])
+                text = unpack_text(one["packed"], one["n_bytes"])
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([c["key"] for c in one["cuts"]], pa.int64()),
                      pa.array([c["content"] for c in one["cuts"]], pa.int64()),
                      pa.array([text[c["start"]:c["start"] + c["size"]] for c in one["cuts"]], pa.binary())],
                     names=["key", "content", "part"])
 
-    return (_pack(docs.select("ref", "text")).join(lists, "ref").select("packed", "n_bytes", "cuts")
+    return (pack_texts(docs.select("ref", "text")).join(lists, "ref").select("packed", "n_bytes", "cuts")
             .mapInArrow(fetch, "key bigint, content bigint, part binary").dropDuplicates(["key", "content"]))
 
 
@@ -256,11 +234,11 @@ def remove_repeats(docs: DataFrame, least: int = LEAST, most_in_task: int = MOST
             rows = []
             for row in range(batch.num_rows):
                 one = batch.slice(row, 1).to_pylist()[0]
-                text = _unpack(one["packed"], one["n_bytes"])
+                text = unpack_text(one["packed"], one["n_bytes"])
                 kept, runs = cut_spans(text, [(s["low"], s["high"]) for s in one["spans"] or ()])
                 rows.append((one["doc_id"], len(text), len(text) - len(kept), runs, hashlib.sha256(kept).hexdigest()))
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), FIELDS.values())],
                                              names=list(FIELDS)) if rows else pa.RecordBatch.from_pylist([], pa.schema(FIELDS))
 
-    return _pack(docs).join(spans, "ref", "left").select("doc_id", "n_bytes", "packed", "spans").mapInArrow(
+    return pack_texts(docs).join(spans, "ref", "left").select("doc_id", "n_bytes", "packed", "spans").mapInArrow(
         cut, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string")

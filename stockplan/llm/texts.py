@@ -95,6 +95,30 @@ def replace_texts(docs: DataFrame, start: Callable[[], Callable[[pa.Array], list
     return docs.mapInArrow(run, docs.schema)
 
 
+def pack_texts(docs: DataFrame) -> DataFrame:
+    """The rows with ``packed`` (compressed text) and ``n_bytes`` instead of ``text``.
+
+    Texts that are shuffled whole take about half the disk and network this way.
+    """
+
+    def pack(batches):
+        for piece in pieces(batches):
+            texts = utf8(piece.column("text"))
+            others = [c for c in piece.schema.names if c != "text"]
+            yield pa.RecordBatch.from_arrays(
+                [*(piece.column(c) for c in others), pa.array([len(t) for t in texts], pa.int64()),
+                 pa.array([pa.compress(t, "zstd", asbytes=True) for t in texts], pa.binary())],
+                names=[*others, "n_bytes", "packed"])
+
+    fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in docs.schema if f.name != "text")
+    return docs.mapInArrow(pack, f"{fields}, n_bytes bigint, packed binary")
+
+
+def unpack_text(packed: bytes, n_bytes: int) -> bytes:
+    """The text that ``pack_texts`` compressed, as UTF-8."""
+    return pa.decompress(packed, n_bytes, "zstd", asbytes=True) if n_bytes else b""
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once to a fresh folder on shared storage and return a scan of it.
 
