@@ -1,9 +1,9 @@
 """Toxicity from subword embeddings averaged into a linear softmax.
 
-A passage of eight words is the bag of its words' byte n-grams, word ends included. Each n-gram
+A passage of two words is the bag of its words' byte n-grams, word ends included. Each n-gram
 has a vector; the mean of a passage's vectors goes through a linear softmax, and vectors and
 softmax are trained together. A text is as toxic as its worst passage, so a single insult counts
-in a long text as in a short one. A misspelt word that was never seen still shares most of its
+in a long text as in a short one; longer passages would dilute it. A misspelt word that was never seen still shares most of its
 n-grams with the right one.
 """
 
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from stockplan.llm.labels import training_texts
 from stockplan.llm.texts import map_texts, strings
 
-PASSAGE_WORDS = 8
+PASSAGE_WORDS = 2
 SIZES = (4, 5, 6)
 BUCKETS = 1 << 17
 WIDTH = 8
