@@ -64,10 +64,11 @@ def strict_rejected(col: Column | str) -> Column:
 
 
 def strict_qty(col: Column | str) -> Column:
-    """Whole units by the strict rule; evaluating a rejected text raises an error."""
+    """Whole units by the strict rule; a rejected text or a number beyond a long raises an error."""
     text = _text(col)
+    units = round_half_even(_as_double(text))
     return (F.when(is_blank_qty(text), F.lit(0).cast("long"))
-            .when(is_number(text), round_half_even(_as_double(text)))
+            .when(units.isNotNull(), units)
             .otherwise(F.raise_error(F.concat(
                 F.lit("non-numeric quantity text: '"), text, F.lit("'"))).cast("long")))
 

@@ -248,7 +248,7 @@ def holdout_scores(split: DataFrame, predictions: DataFrame) -> DataFrame:
               .agg(F.sum(F.when(F.col("split") == "test", 1).otherwise(0)).cast("long").alias("n_test"),
                    F.sum(F.when(F.col("split") == "train", 1).otherwise(0)).cast("long").alias("n_train")))
     models = counts.select("*", F.explode(F.array(*[F.lit(m) for m in MODELS])).alias("model"))
-    y = F.col("qty").cast("long")
+    y = F.col("qty").cast("decimal(19,0)")  # squares of large quantities exceed a long
     errors = (predictions.groupBy("product_id", "model")
               .agg(F.sum((F.col("qty") - F.col("prediction")) ** 2).alias("sse"),
                    F.count(F.lit(1)).alias("n"),

@@ -75,12 +75,12 @@ def product_catalog(days: DataFrame) -> DataFrame:
                     "n_sale_days", "total_qty"))
 
 
-def gap_filled(days: DataFrame) -> DataFrame:
+def gap_filled(days: DataFrame, one_label: bool = False) -> DataFrame:
     """Every day from each product's first to last selling day; empty days have qty 0.
 
     On selling days the label is that day's smallest (name, unit) pair; on
-    empty days it is the label of the product's first day. Output columns:
-    ``product_id, day, product_name, unit, qty``.
+    empty days, or on all with ``one_label``, it is the label of the product's first day.
+    Output columns: ``product_id, day, product_name, unit, qty``.
     """
     whole = _by_day().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     spans = days.select(
@@ -92,7 +92,9 @@ def gap_filled(days: DataFrame) -> DataFrame:
         "product_id", "qty", "label", "first_label", F.col("day").alias("sale_day"),
         F.explode(F.sequence(F.col("day"), until)).alias("day"))
     on_sale_day = F.col("day") == F.col("sale_day")
-    label = F.when(on_sale_day, F.col("label")).otherwise(F.col("first_label"))
+    label = F.col("first_label")
+    if not one_label:
+        label = F.when(on_sale_day, F.col("label")).otherwise(label)
     return expanded.select(
         "product_id", "day",
         label.product_name.alias("product_name"),

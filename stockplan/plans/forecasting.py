@@ -150,16 +150,12 @@ def unforecastable_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stand_in_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's cleaned daily series moved forward 53 weeks, cut to 2025."""
-    days = sr.product_days(cleaned_sales(spark, data_dir))
-    series = sr.gap_filled(days)
-    catalog = sr.product_catalog(days).select("product_id", "product_name", "unit")
+    series = sr.gap_filled(sr.product_days(cleaned_sales(spark, data_dir)), one_label=True)
     lo = YEAR_START - timedelta(days=STAND_IN_SHIFT_DAYS)
     hi = YEAR_END - timedelta(days=STAND_IN_SHIFT_DAYS)
-    moved = (series.where(F.col("day").between(F.lit(lo), F.lit(hi)))
-             .select("product_id", F.date_add("day", STAND_IN_SHIFT_DAYS).alias("day"),
-                     F.col("qty").alias("forecast_qty")))
-    return (moved.join(catalog, "product_id")
-            .select("product_id", "day", "product_name", "unit", "forecast_qty"))
+    return (series.where(F.col("day").between(F.lit(lo), F.lit(hi)))
+            .select("product_id", F.date_add("day", STAND_IN_SHIFT_DAYS).alias("day"),
+                    "product_name", "unit", F.col("qty").alias("forecast_qty")))
 
 
 def forecast_accuracy_by_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,9 @@
-"""Streaming queries over the stored tables, each run to completion.
+"""Streaming queries over the stored tables, each run until nothing new is left.
 
-Each function streams a table of ``data_dir`` with an ``availableNow``
-trigger into a fresh run folder (checkpoint and sink) and returns the sink
-table as a DataFrame. Run again with the same folders, a query resumes
-from its checkpoint instead of starting over.
+Each function streams a table of ``data_dir`` in micro-batches of bounded size and returns what
+has been ingested. Checkpoint and tables go to a folder named after the query inside the one that
+the setting ``stockplan.streaming.dir`` names, where the next call resumes; without the setting
+each call starts anew in a fresh run folder.
 """
 
 from __future__ import annotations
@@ -15,57 +15,55 @@ from stockplan.sources.tables import EXPORT_LINES, SALE_HISTORY, read_table, tab
 from stockplan.streaming import daily, sales, uploads
 from stockplan.streaming.sales import read_parquet_stream
 
+STREAMING_DIR_CONF = "stockplan.streaming.dir"
+BATCH_BYTES = 16 << 30
 
-def table_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Stream a stored table: its folder, or its own file inside ``data_dir`` by name."""
-    batch = read_table(spark, data_dir, name)
+
+def table_stream(spark: SparkSession, data_dir: str, name: str, max_bytes: int = BATCH_BYTES) -> DataFrame:
+    """Stream a stored table, at most ``max_bytes`` of its files in a micro-batch."""
     path = table_path(data_dir, name)
-    files = batch.inputFiles()
-    if len(files) == 1 and files[0].rstrip("/").endswith(path.rstrip("/").split("/")[-1]):
-        return read_parquet_stream(spark, data_dir, batch.schema, f"{name}.parquet")
-    return read_parquet_stream(spark, path, batch.schema)
+    # A pattern may match one file as well as a folder of files; a plain path must be a folder.
+    return read_parquet_stream(spark, f"{path[:-1]}[{path[-1]}]", read_table(spark, data_dir, name).schema,
+                               max_bytes_per_trigger=max_bytes)
+
+
+def stream_dir(spark: SparkSession, name: str) -> str:
+    """The folder of a streaming query: the configured one, or a fresh one."""
+    configured = spark.conf.get(STREAMING_DIR_CONF, None)
+    return f"{configured.rstrip('/')}/{name}" if configured else new_run_dir(spark, name)
 
 
 def run_sales_ingest(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
     """Stream ``sale_history`` into ``folder/table`` (checkpoint in ``folder/checkpoint``)."""
-    query = sales.start_sales_ingest(table_stream(spark, data_dir, SALE_HISTORY),
-                                     f"{folder}/table", f"{folder}/checkpoint")
-    query.awaitTermination()
-    return spark.read.parquet(f"{folder}/table")
+    sales.start_sales_ingest(table_stream(spark, data_dir, SALE_HISTORY),
+                             f"{folder}/table", f"{folder}/checkpoint").awaitTermination()
+    return sales.ingested_sales(spark, f"{folder}/table")
 
 
 def run_daily_demand(spark: SparkSession, data_dir: str, folder: str) -> tuple[DataFrame, DataFrame]:
     """Stream ``sale_history`` into daily totals; return (totals, late-line count)."""
-    stream = table_stream(spark, data_dir, SALE_HISTORY)
-    totals_q, late_q = daily.start_daily_demand(spark, stream, f"{folder}/changes",
-                                                f"{folder}/late", f"{folder}/checkpoint")
-    totals_q.awaitTermination()
-    late_q.awaitTermination()
-    schema = ("day date, product_id long, product_name string, unit string, qty long, "
-              "batch_id long")
-    return (daily.current_totals(spark, f"{folder}/changes", schema),
-            daily.late_line_count(spark, f"{folder}/late"))
+    daily.start_daily_demand(table_stream(spark, data_dir, SALE_HISTORY),
+                             f"{folder}/sums", f"{folder}/checkpoint").awaitTermination()
+    return daily.current_totals(spark, f"{folder}/sums"), daily.late_line_count(spark, f"{folder}/sums")
 
 
 def run_upload_ingest(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
     """Stream ``export_lines`` into parsed lines, header report and quarantine."""
-    query = uploads.start_upload_ingest(table_stream(spark, data_dir, EXPORT_LINES),
-                                        f"{folder}/tables", f"{folder}/checkpoint")
-    query.awaitTermination()
+    uploads.start_upload_ingest(table_stream(spark, data_dir, EXPORT_LINES),
+                                f"{folder}/tables", f"{folder}/checkpoint").awaitTermination()
     return uploads.ingested_lines(spark, f"{folder}/tables")
 
 
 def sales_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned sale lines ingested incrementally, each (file, line) once."""
-    return run_sales_ingest(spark, data_dir, new_run_dir(spark, "sales_stream_ingest"))
+    return run_sales_ingest(spark, data_dir, stream_dir(spark, "sales_stream_ingest"))
 
 
 def streaming_daily_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily demand maintained from arriving lines, accepting lines up to 35 days late."""
-    totals, _ = run_daily_demand(spark, data_dir, new_run_dir(spark, "streaming_daily_demand"))
-    return totals
+    return run_daily_demand(spark, data_dir, stream_dir(spark, "streaming_daily_demand"))[0]
 
 
 def export_upload_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export files parsed as they land, restartable."""
-    return run_upload_ingest(spark, data_dir, new_run_dir(spark, "export_upload_stream_ingest"))
+    """Export files parsed as their lines land, restartable."""
+    return run_upload_ingest(spark, data_dir, stream_dir(spark, "export_upload_stream_ingest"))

@@ -1,116 +1,81 @@
 """Reading sales, actuals and upload exports from CSV files.
 
-* ``read_sales_csv``: uniformly headed sales CSVs (the usual export), read
-  splittably with every field as text. Header names are stripped, fields
-  are bound by name and a repeated quantity column keeps its first copy.
-  The result has the raw sale-line schema used by ``load_sales``; the
-  arrival time is the file's modification time and line numbers are NULL,
-  since a split file does not know its line positions.
-* ``read_export_files``: upload files whose header, field order or decimal
-  separator may differ per file, as a (file_name, line_no, line) table for
-  ``stockplan.sources.exports``, which binds fields per file and repairs
-  decimal commas. Each file becomes one row before it is split into lines,
-  so this suits export-sized files (thousands of lines), not huge ones.
-* ``read_actuals_csv``: monthly actuals with year-month, code, name, quantity.
+Files are read as lines by many tasks, however large a file is. Each file is bound by its own
+header, and decimal commas are repaired in the files that need it, by the rules of
+``stockplan.sources.exports``. A field cannot contain a line end.
+
+* ``read_export_files``: the raw lines as ``file_name, line_no, line``;
+* ``read_sales_csv``: sale lines in the shape that ``load_sales`` takes;
+* ``read_actuals_csv``: monthly actuals with year-month, code, name and quantity.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stockplan.sources.exports import classified_lines
+from stockplan.functions.quantity import lenient_qty
+from stockplan.sources.exports import REQUIRED_EXPORT_FIELDS, classified_lines, file_headers, split_fields, strip_cr
+from stockplan.sources.sales import MissingColumnsError
 
-# Header names of the sales export and the fields they carry.
-SALES_HEADER = {"DT_VENDA": "sale_date", "CD_PRODUTO": "product_code",
-                "DS_PRODUTO": "product_name", "UND_MED": "unit", "QTD_SAIDA": "qty"}
 # Header names of the monthly actuals file and the fields they carry.
 ACTUALS_HEADER = {"ANOMES_VENDA": "year_month", "CD_PRODUTO": "product_code",
                   "DS_PRODUTO": "product_name", "QTD_SAIDA": "qty"}
 
 
-def _header_names(spark: SparkSession, path: str) -> list[str]:
-    first = spark.read.text(path).limit(1).collect()
-    if not first:
-        return []
-    return [n.strip().strip('"').strip() for n in first[0]["value"].rstrip("\r").split(",")]
+def _file_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``file_name`` (whole path), ``received_at`` (modification time), ``line_no`` and ``line``.
 
+    A task numbers the lines of its part of a file; only the numbers of lines per part are added
+    up over the file.
+    """
+    lines = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(path).select(
+        F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_block_start").alias("part"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at"),
+        F.monotonically_increasing_id().alias("at"), F.col("value").alias("line"))
+    before = Window.partitionBy("file_name").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    shift = F.coalesce(F.sum("n").over(before), F.lit(0)) - F.col("first") + 1
+    parts = (lines.groupBy("file_name", "part").agg(F.min("at").alias("first"), F.count("*").alias("n"))
+             .select("file_name", "part", shift.alias("shift")))
+    return lines.join(parts, ["file_name", "part"]).select(
+        "file_name", "received_at", (F.col("at") + F.col("shift")).alias("line_no"), "line")
 
-def _bind(raw: DataFrame, names: list[str], mapping: dict[str, str]) -> DataFrame:
-    """Rename columns by stripped header name; later copies of a name are dropped."""
-    seen, renamed = set(), []
-    for i, name in enumerate(names):
-        renamed.append(mapping.get(name, name) if name not in seen else f"_dup{i}_{name}")
-        seen.add(name)
-    if len(renamed) != len(raw.columns):
-        renamed = renamed[:len(raw.columns)] + [f"_extra{i}" for i in range(len(renamed), len(raw.columns))]
-    df = raw.toDF(*renamed)
-    return df.drop(*[c for c in df.columns if c.startswith(("_dup", "_extra"))])
 
+def read_export_files(spark: SparkSession, path: str) -> DataFrame:
+    """Upload files as ``file_name, line_no, line`` (line 1 is the header)."""
+    return _file_lines(spark, path).drop("received_at")
 
-def read_sales_csv(spark: SparkSession, path: str, repair: bool = False) -> DataFrame:
-    """Sales CSV files as raw sale lines (all fields text; codes as longs).
 
-    With ``repair=True`` each file is read as lines and parsed with the
-    export rules: fields bound by that file's own header, decimal commas
-    repaired in files that need it, blank and over-long lines skipped. Line
-    numbers are then known; the arrival time is the file's modification time.
+def read_sales_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Sales CSV files as raw sale lines (fields as text, codes as longs).
+
+    Files lacking a required name are left out; ``exports.rejected_files`` lists them. If no file
+    has them all, ``MissingColumnsError`` names those required and those found in one of them.
     """
-    if repair:
-        return _repaired_sales(spark, path)
-    names = _header_names(spark, path)
-    raw = (spark.read.option("header", "true").option("escape", '"')
-           .option("inferSchema", "false").option("mode", "PERMISSIVE").csv(path))
-    df = _bind(raw, names, SALES_HEADER)
-    missing = [c for c in SALES_HEADER.values() if c not in df.columns]
-    if missing:
-        # Surface the missing fields through the load's own check.
-        return df
-    return df.select(
-        F.col("_metadata.file_name").alias("source_file"),
-        F.lit(None).cast("long").alias("line_no"),
-        "sale_date",
-        F.trim(F.col("product_code")).try_cast("long").alias("product_code"),
-        "product_name", "unit", "qty",
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at"))
-
-
-def _repaired_sales(spark: SparkSession, path: str) -> DataFrame:
     lines = _file_lines(spark, path)
+    heads = file_headers(lines.drop("received_at"))
+    if heads.where(F.size("missing") == 0).isEmpty():
+        one = heads.orderBy("file_name").first()
+        raise MissingColumnsError(REQUIRED_EXPORT_FIELDS, one["names"] if one else [])
     arrivals = lines.groupBy("file_name").agg(F.max("received_at").alias("received_at"))
-    fields = classified_lines(lines.drop("received_at")).where(
-        F.col("defect").isNull() | (F.col("defect") == "short"))
+    fields = classified_lines(lines.drop("received_at")).where("defect is null or defect = 'short'")
     return (fields.join(arrivals, "file_name")
-            .select(F.col("file_name").alias("source_file"), "line_no",
-                    F.col("dt").alias("sale_date"),
+            .select(F.col("file_name").alias("source_file"), "line_no", F.col("dt").alias("sale_date"),
                     F.trim(F.col("code")).try_cast("long").alias("product_code"),
-                    F.col("name").alias("product_name"), "unit", F.col("qty_text").alias("qty"),
-                    "received_at"))
-
-
-def _file_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``file_name, received_at, line_no, line`` with the file's modification time."""
-    files = spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at"),
-        F.split("value", "\n").alias("parts"))
-    lines = files.select("file_name", "received_at", F.size("parts").alias("n"),
-                         F.posexplode("parts").alias("pos", "line"))
-    # A final line end leaves one empty trailing element, which is not a line.
-    return (lines.where(~((F.col("pos") == F.col("n") - 1) & (F.col("line") == "")))
-            .select("file_name", "received_at", (F.col("pos") + 1).cast("long").alias("line_no"),
-                    "line"))
-
-
-def read_export_files(spark: SparkSession, path: str) -> DataFrame:
-    """Upload files as ``file_name, line_no, line`` (line 1 is the header)."""
-    return _file_lines(spark, path).drop("received_at")
+                    F.col("name").alias("product_name"), "unit", F.col("qty_text").alias("qty"), "received_at"))
 
 
 def read_actuals_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Monthly actuals CSV as ``year_month, product_code, product_name, qty`` (text codes)."""
-    names = _header_names(spark, path)
-    raw = spark.read.option("header", "true").option("inferSchema", "false").csv(path)
-    df = _bind(raw, names, ACTUALS_HEADER)
-    return df.select("year_month", "product_code", "product_name",
-                     F.trim(F.col("qty")).try_cast("long").alias("qty"))
+    """Monthly actuals CSV as ``year_month, product_code, product_name, qty`` (text codes, whole units)."""
+    lines = read_export_files(spark, path)
+    heads = file_headers(lines, tuple(ACTUALS_HEADER))
+    bad = heads.where(F.size("missing") > 0).orderBy("file_name").first()
+    if bad:
+        raise MissingColumnsError(ACTUALS_HEADER, bad["names"])
+    clean = strip_cr(F.col("line"))
+    rows = (lines.where((F.col("line_no") > 1) & (clean != "")).join(heads.select("file_name", "names"), "file_name")
+            .select("names", split_fields(clean).alias("fields")))
+    found = {field: F.try_element_at("fields", F.array_position("names", F.lit(name)).cast("int"))
+             for name, field in ACTUALS_HEADER.items()}
+    found["product_name"] = F.nullif(found["product_name"], F.lit(""))
+    return rows.select(*[(lenient_qty(c) if field == "qty" else c).alias(field) for field, c in found.items()])

@@ -55,16 +55,17 @@ def header_names(header: Column) -> Column:
 
 
 def split_fields(line: Column) -> Column:
-    """Fields split at commas outside quotes, each with surrounding quotes removed.
+    """Fields split at commas outside quotes, each with surrounding quotes removed
+    and doubled quotes made single.
 
     Lines without any double quote take a plain split at every comma.
     """
     quoted = F.transform(F.split(line, _SPLIT_FIELDS, -1),
-                         lambda f: F.regexp_replace(f, r'^"(.*)"$', "$1"))
+                         lambda f: F.replace(F.regexp_replace(f, r'^"(.*)"$', "$1"), F.lit('""'), F.lit('"')))
     return F.when(F.instr(line, '"') == 0, F.split(line, ",", -1)).otherwise(quoted)
 
 
-def file_headers(lines: DataFrame) -> DataFrame:
+def file_headers(lines: DataFrame, required_names: tuple[str, ...] = REQUIRED_EXPORT_FIELDS) -> DataFrame:
     """One row per file: names, required names missing, duplicated names, repair need."""
     clean = strip_cr(F.col("line"))
     is_data = F.col("line_no") > 1
@@ -73,7 +74,7 @@ def file_headers(lines: DataFrame) -> DataFrame:
                      F.max(F.when(is_data & (clean != ""), field_count(clean))).alias("widest"),
                      F.count(F.when(is_data, 1)).cast("long").alias("n_data_lines")))
     names = header_names(F.col("header"))
-    required = F.array(*[F.lit(n) for n in REQUIRED_EXPORT_FIELDS])
+    required = F.array(*[F.lit(n) for n in required_names])
     with_names = per_file.select("file_name", "n_data_lines", "widest",
                                  F.coalesce(names, F.array().cast("array<string>")).alias("names"))
     missing = F.filter(required, lambda r: ~F.array_contains(F.col("names"), r))
@@ -93,6 +94,13 @@ def header_report(lines: DataFrame) -> DataFrame:
                         "needs_repair", "n_data_lines")
 
 
+def rejected_files(lines: DataFrame) -> DataFrame:
+    """Files missing required names, with the names required, found and missing."""
+    required = F.array(*[F.lit(n) for n in REQUIRED_EXPORT_FIELDS])
+    return file_headers(lines).where(F.size("missing") > 0).select(
+        "file_name", required.alias("required"), F.col("names").alias("found"), "missing")
+
+
 def classified_lines(lines: DataFrame) -> DataFrame:
     """Data lines of accepted files with their fields and a ``defect``.
 

@@ -1,12 +1,12 @@
 """Incremental ingestion with Structured Streaming.
 
-* ``sales``: cleaned sale lines, each (file, line) kept once, exactly once
-  across stops and restarts;
+* ``sales``: cleaned sale lines, each (file, line) kept once;
 * ``daily``: continuously maintained daily demand accepting lines up to 35
   days late, with the late lines counted on the side;
-* ``uploads``: export files parsed as they land, with header report and
+* ``uploads``: export files parsed as their lines land, with header report and
   line quarantine.
 
-Progress lives in checkpoint folders; restarting a query with the same
-checkpoint resumes where it stopped.
+How the rows are divided into arrivals, and in which order they come, changes no result.
+Progress lives in checkpoint folders; restarting a query with the same checkpoint resumes where
+it stopped.
 """

@@ -1,12 +1,11 @@
 """Streaming ingestion of uploaded export files.
 
-Each landed Parquet file holds whole export files (every line of each
-upload), and a micro-batch takes whole landed files, so every export file is
-parsed whole inside one batch with the same rules as the batch export load:
-header check, decimal-comma repair and binding by header name. Parsed lines,
-the header report and the quarantined lines are appended with the batch id;
-readers keep one row per key, so a batch replayed after a failure changes
-nothing.
+Nothing marks a file's last line, and a late line can change how the others are read: it may be
+the header, or the first to show that decimal commas need repair. So the raw lines are kept, and
+a micro-batch parses every file that gained lines anew, from all its lines so far, with the rules
+of the batch export load. Each parse is a version of the file, named by its batch id; readers take
+the latest. A file's header report is written last, so a version counts only when it is whole, and
+a batch repeated after a failure writes the same version again, of which readers keep one copy.
 """
 
 from __future__ import annotations
@@ -17,36 +16,59 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stockplan.sources import exports as ex
 
+# Raw lines are stored in so many groups of files, of which a batch reads only those it adds to.
+FILE_GROUPS = 32
+_RAW = "file_name string, line_no bigint, line string, file_group int"
 
-def start_upload_ingest(stream: DataFrame, folder: str, checkpoint: str,
-                        available_now: bool = True) -> StreamingQuery:
-    """Start parsing a stream of landed export lines into ``folder/{lines,headers,rejects}``."""
 
-    def ingest(batch: DataFrame, batch_id: int) -> None:
-        tag = F.lit(batch_id).cast("long").alias("batch_id")
-        ex.header_report(batch).select("*", tag).write.mode("append").parquet(f"{folder}/headers")
-        ex.line_rejects(batch).select("*", tag).write.mode("append").parquet(f"{folder}/rejects")
-        ex.load_exports(batch).select("*", tag).write.mode("append").parquet(f"{folder}/lines")
+def _parse(batch: DataFrame, batch_id: int, folder: str) -> None:
+    group = F.pmod(F.xxhash64("file_name"), F.lit(FILE_GROUPS)).cast("int")
+    (batch.select("file_name", "line_no", "line", group.alias("file_group")).hint("rebalance", "file_group")
+     .write.mode("append").partitionBy("file_group").parquet(f"{folder}/raw"))
+    gained = batch.select("file_name", group.alias("file_group")).distinct()
+    lines = (batch.sparkSession.read.schema(_RAW).parquet(f"{folder}/raw")
+             .join(gained, ["file_group", "file_name"], "left_semi")
+             .select("file_name", "line_no", "line").dropDuplicates(["file_name", "line_no"]).persist())
+    try:
+        for name, parse in (("lines", ex.load_exports), ("rejects", ex.line_rejects), ("headers", ex.header_report)):
+            parse(lines).withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(
+                f"{folder}/{name}")
+    finally:
+        lines.unpersist()
+
 
-    writer = stream.writeStream.foreachBatch(ingest).option("checkpointLocation", checkpoint)
+def start_upload_ingest(stream: DataFrame, folder: str, checkpoint: str,
+                        available_now: bool = True) -> StreamingQuery:
+    """Start parsing a stream of landed export lines into ``folder/{lines,rejects,headers}``."""
+    writer = (stream.writeStream.option("checkpointLocation", checkpoint)
+              .foreachBatch(lambda batch, batch_id: _parse(batch, batch_id, folder)))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
-def _first_batch(df: DataFrame, keys) -> DataFrame:
-    """One row per key, from the earliest batch that wrote it (replays repeat it)."""
-    rest = [c for c in df.columns if c not in keys and c != "batch_id"]
-    picked = df.groupBy(*keys).agg(F.min_by(F.struct(*rest), "batch_id").alias("_row"))
-    return picked.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in rest]).select(
-        *[c for c in df.columns if c != "batch_id"])
+def _latest(spark: SparkSession, folder: str, name: str, key: list[str]) -> DataFrame:
+    """The rows of each file's latest whole version, each once."""
+    versions = (spark.read.parquet(f"{folder}/headers").groupBy("file_name")
+                .agg(F.max("batch_id").alias("batch_id")))
+    return (spark.read.parquet(f"{folder}/{name}").join(versions, ["file_name", "batch_id"], "left_semi")
+            .dropDuplicates(key).drop("batch_id"))
 
 
 def ingested_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Parsed lines, one row per (file_name, line_no)."""
-    return _first_batch(spark.read.parquet(f"{folder}/lines"), ["file_name", "line_no"])
+    return _latest(spark, folder, "lines", ["file_name", "line_no"])
+
+
+def quarantined_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines that the load skips, pads or drops, one row per (file_name, line_no)."""
+    return _latest(spark, folder, "rejects", ["file_name", "line_no"])
+
+
+def file_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """The header report, one row per file."""
+    return _latest(spark, folder, "headers", ["file_name"])
 
 
 def rejected_files(spark: SparkSession, folder: str) -> DataFrame:
     """Header report rows of files missing required names."""
-    heads = _first_batch(spark.read.parquet(f"{folder}/headers"), ["file_name"])
-    return heads.where(F.col("status") != "ok")
+    return file_reports(spark, folder).where(F.col("status") != "ok")

@@ -1,4 +1,7 @@
-"""CSV readers: header binding, duplicate quantity column, exports as lines, actuals."""
+"""CSV readers: binding by each file's header, decimal commas, line numbers, actuals.
+
+All files are made up for the tests.
+"""
 
 import datetime as dt
 
@@ -7,7 +10,7 @@ import pytest
 from stockplan.sources import exports as ex
 from stockplan.sources.actuals import load_actuals
 from stockplan.sources.csv import read_actuals_csv, read_export_files, read_sales_csv
-from stockplan.sources.sales import MissingColumnsError, load_sales, require_columns
+from stockplan.sources.sales import MissingColumnsError, load_sales
 
 
 def _write(folder, name, text):
@@ -15,23 +18,27 @@ def _write(folder, name, text):
         fh.write(text)
 
 
-def test_sales_csv_binds_by_name(spark, scratch_dir):
-    # Made-up export with padded header names and a repeated quantity column.
+def test_each_sales_file_is_bound_by_its_own_header(spark, scratch_dir):
     _write(scratch_dir, "s.csv", " DT_VENDA ,CD_PRODUTO, DS_PRODUTO ,UND_MED,QTD_SAIDA,QTD_SAIDA\n"
-                                 '05/01/2024,1,"RICE, WHITE",KG,2.5,9\n06/01/2024,2,OIL,UN,3,\n')
-    raw = require_columns(read_sales_csv(spark, scratch_dir))
-    rows = sorted(load_sales(raw, 0.0, 1.0).select("day", "product_id", "product_name", "qty").collect())
-    assert [tuple(r) for r in rows] == [(dt.date(2024, 1, 5), 1, "RICE, WHITE", 2), (dt.date(2024, 1, 6), 2, "OIL", 3)]
+                                 '05/01/2024,1,"RICE, WHITE",KG,2.5,9\n06/01/2024,2,"OIL ""X""",UN,3,\n')
+    _write(scratch_dir, "t.csv", "CD_PRODUTO,DT_VENDA,DS_PRODUTO,UND_MED,QTD_SAIDA\r\n"3","07/01/2024","SALT","KG",7,5\r\n")
+    _write(scratch_dir, "u.csv", "CD_PRODUTO,DT_VENDA\n3,07/01/2024\n")
+    rows = sorted(map(tuple, load_sales(read_sales_csv(spark, scratch_dir), 0.0, 1.0).select(
+        "day", "line_no", "product_id", "product_name", "qty").collect()))
+    assert rows == [(dt.date(2024, 1, 5), 2, 1, "RICE, WHITE", 2), (dt.date(2024, 1, 6), 3, 2, 'OIL "X"', 3),
+                    (dt.date(2024, 1, 7), 2, 3, "SALT", 8)]
+    bad = ex.rejected_files(read_export_files(spark, scratch_dir)).collect()
+    assert [(r.file_name[-5:], r.found, r.missing) for r in bad] == [
+        ("u.csv", ["CD_PRODUTO", "DT_VENDA"], ["DS_PRODUTO", "UND_MED", "QTD_SAIDA"])]
 
 
-def test_sales_csv_missing_unit(spark, scratch_dir):
+def test_sales_csv_without_units(spark, scratch_dir):
     _write(scratch_dir, "s.csv", "DT_VENDA,CD_PRODUTO,DS_PRODUTO,QTD_SAIDA\n05/01/2024,1,RICE,1\n")
-    with pytest.raises(MissingColumnsError, match="unit"):
-        require_columns(read_sales_csv(spark, scratch_dir))
+    with pytest.raises(MissingColumnsError, match="UND_MED"):
+        read_sales_csv(spark, scratch_dir)
 
 
 def test_export_files_as_lines(spark, scratch_dir):
-    # Made-up upload with decimal commas in an unquoted quantity and CRLF line ends.
     _write(scratch_dir, "u.csv", '"DT_VENDA","CD_PRODUTO","DS_PRODUTO","UND_MED","QTD_SAIDA"\r\n'
                                  '"05/01/2024","1","RICE","KG",1,5\r\n"06/01/2024","2","OIL","UN",3\r\n')
     lines = read_export_files(spark, scratch_dir)
@@ -41,16 +48,20 @@ def test_export_files_as_lines(spark, scratch_dir):
 
 
 def test_actuals_csv(spark, scratch_dir):
-    _write(scratch_dir, "a.csv", 'ANOMES_VENDA,CD_PRODUTO,DS_PRODUTO,QTD_SAIDA\r\n"202503","0042","RICE",7\r\n')
-    rows = load_actuals(read_actuals_csv(spark, scratch_dir)).collect()
-    assert [tuple(r) for r in rows] == [(dt.date(2025, 3, 1), 42, "RICE", 7)]
-
-
-def test_sales_csv_repair(spark, scratch_dir):
-    # Made-up export quoting every field but the quantity, with decimal commas.
-    _write(scratch_dir, "s.csv", '"DT_VENDA","CD_PRODUTO","DS_PRODUTO","UND_MED","QTD_SAIDA"\n'
-                                 '"05/01/2024","1","RICE, WHITE","KG",1,5\n"06/01/2024","2","OIL","UN",3\n')
-    raw = read_sales_csv(spark, scratch_dir, repair=True)
-    rows = sorted(tuple(r) for r in load_sales(raw, 0.0, 1.0).select(
-        "line_no", "product_id", "product_name", "unit", "qty").collect())
-    assert rows == [(2, 1, "RICE, WHITE", "KG", 2), (3, 2, "OIL", "UN", 3)]
+    _write(scratch_dir, "a.csv", 'ANOMES_VENDA,CD_PRODUTO,DS_PRODUTO,QTD_SAIDA\r\n'
+                                 '"202503","0042","OLD ""X"" 9",7.6\r\n202504,42,,\r\n')
+    rows = sorted(map(tuple, load_actuals(read_actuals_csv(spark, scratch_dir)).collect()))
+    assert rows == [(dt.date(2025, 3, 1), 42, 'OLD "X" 9', 8), (dt.date(2025, 4, 1), 42, None, 0)]
+
+
+def test_lines_of_a_large_file_are_numbered_over_all_tasks(spark, scratch_dir):
+    _write(scratch_dir, "big.csv", "".join(f"line {i} {'x' * (i % 90)}\n" for i in range(1, 20_001)))
+    _write(scratch_dir, "small.csv", "line 1\n\nline 3")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100k")
+    try:
+        rows = read_export_files(spark, scratch_dir).collect()
+        assert spark.read.text(scratch_dir).rdd.getNumPartitions() > 4
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert len(rows) == 20_003
+    assert all(r.line == "" or r.line.split()[1] == str(r.line_no) for r in rows)

@@ -1,9 +1,11 @@
-"""Streaming ingestion: the final tables equal the batch rules, across restarts."""
+"""Streaming ingestion: order, division into arrivals and restarts do not change the final tables."""
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from stockplan.operators import series as sr
+from stockplan.plans import streams
 from stockplan.sources import exports as ex
 from stockplan.sources.sales import dated_lines, parse_sale_lines
 from stockplan.streaming import daily, sales, uploads
@@ -11,62 +13,82 @@ from stockplan.streaming.sales import read_parquet_stream
 from tests.helpers import assert_same_rows
 
 
-def _land(df, folder, parts, prefix="part"):
-    """Write ``df`` as ``parts`` Parquet folders in arrival order, one per landing."""
-    ordered = df.withColumn("_part", F.ntile(parts).over(
-        Window.orderBy("received_at", "source_file", "line_no")))
+def _land(df, folder, parts, order, prefix="part"):
+    """Write ``df`` as ``parts`` Parquet folders in the given order, one per landing."""
+    numbered = df.withColumn("_part", F.ntile(parts).over(Window.orderBy(*order))).persist()
     for i in range(1, parts + 1):
-        ordered.where(F.col("_part") == i).drop("_part").coalesce(1).write.parquet(
-            f"{folder}/{prefix}-{i:03d}")
+        numbered.where(F.col("_part") == i).drop("_part").coalesce(1).write.parquet(f"{folder}/{prefix}-{i:03d}")
 
 
-def test_sales_ingest_survives_restart(spark, tiny, scratch_dir):
-    raw = spark.read.parquet(f"{tiny}/sale_history.parquet")
+def _with_future_line(raw):
+    # Made up for the test: the first line again under a number of its own, dated far ahead.
+    return raw.unionByName(raw.limit(1).withColumn("line_no", F.lit(10**9).cast("long"))
+                           .withColumn("sale_date", F.lit("01/02/2042")))
+
+
+@pytest.mark.parametrize("newest_first", [True, False])
+def test_sales_streams_do_not_depend_on_order_and_restarts(spark, tiny, scratch_dir, newest_first):
+    raw = _with_future_line(spark.read.parquet(f"{tiny}/sale_history.parquet")).persist()
     landing = f"{scratch_dir}/landing"
-    # Lines arrive in received_at order: stop after the first 60%, restart for the rest.
-    ranked = raw.withColumn("_r", F.percent_rank().over(Window.orderBy("received_at", "source_file", "line_no")))
-    first = ranked.where(F.col("_r") <= 0.6).drop("_r")
-    second = ranked.where(F.col("_r") > 0.6).drop("_r")
-    _land(first, landing, 3, "a")
-    table, ckpt = f"{scratch_dir}/table", f"{scratch_dir}/ckpt"
-    stream = read_parquet_stream(spark, f"{landing}/*", raw.schema)
-    sales.start_sales_ingest(stream, table, ckpt).awaitTermination()
-    # Restart: more files land, including copies of already ingested lines.
-    _land(second.unionByName(first.limit(50)), landing, 2, "b")
-    stream = read_parquet_stream(spark, f"{landing}/*", raw.schema)
-    sales.start_sales_ingest(stream, table, ckpt).awaitTermination()
-    got = spark.read.parquet(table)
+    order = [F.desc("received_at")] * newest_first + ["source_file", "line_no"]
+
+    def run():
+        stream = read_parquet_stream(spark, f"{landing}/*", raw.schema, max_files_per_trigger=1)
+        sales.start_sales_ingest(stream, f"{scratch_dir}/table", f"{scratch_dir}/sales").awaitTermination()
+        daily.start_daily_demand(stream, f"{scratch_dir}/sums", f"{scratch_dir}/daily").awaitTermination()
+
+    _land(raw, landing, 3, order)
+    run()
+    # After a stop, copies of lines from every earlier arrival come in.
+    copies = raw.where("line_no % 40 = 3")
+    _land(copies, landing, 1, order, "copies")
+    run()
+
+    got = sales.ingested_sales(spark, f"{scratch_dir}/table")
     expected = dated_lines(parse_sale_lines(raw)).select(*sales.INGESTED_COLUMNS).distinct()
-    assert got.count() == got.select("source_file", "line_no").distinct().count()
     assert_same_rows(got.toPandas(), expected.toPandas())
 
-
-def test_daily_demand_stream(spark, tiny, scratch_dir):
-    raw = spark.read.parquet(f"{tiny}/sale_history.parquet")
-    landing = f"{scratch_dir}/landing"
-    _land(raw, landing, 4)
-    stream = read_parquet_stream(spark, f"{landing}/*", raw.schema, max_files_per_trigger=1)
-    a, b = daily.start_daily_demand(spark, stream, f"{scratch_dir}/changes", f"{scratch_dir}/late",
-                                    f"{scratch_dir}/ckpt")
-    a.awaitTermination()
-    b.awaitTermination()
-    schema = "day date, product_id long, product_name string, unit string, qty long, batch_id long"
-    got = daily.current_totals(spark, f"{scratch_dir}/changes", schema)
-    lines = dated_lines(parse_sale_lines(raw)).dropna(subset=list(sr.DAILY_KEYS))
+    lines = dated_lines(parse_sale_lines(raw.unionByName(copies))).dropna(subset=list(sr.DAILY_KEYS))
     on_time = F.col("received_at") < F.to_timestamp(F.date_add("day", 36))
     expected = lines.where(on_time).groupBy(*sr.DAILY_KEYS).agg(F.sum("qty").cast("long").alias("qty"))
-    assert_same_rows(got.toPandas(), expected.toPandas())
-    late = daily.late_line_count(spark, f"{scratch_dir}/late").collect()[0]["late_lines"]
+    assert_same_rows(daily.current_totals(spark, f"{scratch_dir}/sums").toPandas(), expected.toPandas())
+    late = daily.late_line_count(spark, f"{scratch_dir}/sums").first()["late_lines"]
     assert late == lines.where(~on_time).count() and late > 0
 
 
-def test_upload_stream_equals_batch_load(spark, tiny, scratch_dir):
+def test_repeated_batches_change_nothing(spark, tiny, scratch_dir):
+    raw = spark.read.parquet(f"{tiny}/sale_history.parquet").limit(300)
+    spark.createDataFrame([], sales.INGESTED_SCHEMA).write.partitionBy("source_file").parquet(f"{scratch_dir}/t")
+    for _ in range(2):
+        sales.add_new_lines(raw, f"{scratch_dir}/t")
+        (daily.batch_sums(raw).withColumn("batch_id", F.lit(0).cast("long"))
+         .write.mode("append").parquet(f"{scratch_dir}/s"))
+    got = sales.ingested_sales(spark, f"{scratch_dir}/t")
+    assert got.count() == got.select("source_file", "line_no").distinct().count() > 0
+    whole = daily.batch_sums(raw).agg(F.sum("qty")).first()[0]
+    assert daily.current_totals(spark, f"{scratch_dir}/s").agg(F.sum("qty")).first()[0] == whole
+
+
+def test_files_split_over_uploads_equal_the_batch_load(spark, tiny, scratch_dir):
     lines = spark.read.parquet(f"{tiny}/export_lines.parquet")
-    landing = f"{scratch_dir}/landing"
-    names = sorted(r["file_name"] for r in lines.select("file_name").distinct().collect())
-    for i, chunk in enumerate((names[: len(names) // 2], names[len(names) // 2:])):
-        lines.where(F.col("file_name").isin(chunk)).coalesce(1).write.parquet(f"{landing}/up-{i}")
-    stream = read_parquet_stream(spark, f"{landing}/*", lines.schema, max_files_per_trigger=1)
-    uploads.start_upload_ingest(stream, f"{scratch_dir}/tables", f"{scratch_dir}/ckpt").awaitTermination()
-    got = uploads.ingested_lines(spark, f"{scratch_dir}/tables")
-    assert_same_rows(got.toPandas(), ex.load_exports(lines).toPandas())
+    landing, folder = f"{scratch_dir}/landing", f"{scratch_dir}/tables"
+    # Headers come last, and every file's lines are spread over all landings.
+    _land(lines, landing, 3, [F.col("line_no") == 1, F.xxhash64("line_no")])
+    for _ in range(2):
+        stream = read_parquet_stream(spark, f"{landing}/*", lines.schema, max_files_per_trigger=1)
+        uploads.start_upload_ingest(stream, folder, f"{scratch_dir}/ckpt").awaitTermination()
+    # The last version again, as a batch repeated after a failure would write it.
+    uploads._parse(lines.where("line_no = 1"), 2, folder)
+    assert_same_rows(uploads.ingested_lines(spark, folder).toPandas(), ex.load_exports(lines).toPandas())
+    assert_same_rows(uploads.quarantined_lines(spark, folder).toPandas(), ex.line_rejects(lines).toPandas())
+    assert_same_rows(uploads.file_reports(spark, folder).drop("missing", "duplicated").toPandas(),
+                     ex.header_report(lines).drop("missing", "duplicated").toPandas())
+
+
+def test_registered_streams_resume_in_the_configured_folder(spark, tiny, scratch_dir):
+    spark.conf.set(streams.STREAMING_DIR_CONF, scratch_dir)
+    try:
+        first = streams.streaming_daily_demand(spark, tiny).agg(F.sum("qty")).first()[0]
+        assert streams.streaming_daily_demand(spark, tiny).agg(F.sum("qty")).first()[0] == first > 0
+    finally:
+        spark.conf.unset(streams.STREAMING_DIR_CONF)
