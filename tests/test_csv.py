@@ -21,7 +21,7 @@ def _write(folder, name, text):
 def test_each_sales_file_is_bound_by_its_own_header(spark, scratch_dir):
     _write(scratch_dir, "s.csv", " DT_VENDA ,CD_PRODUTO, DS_PRODUTO ,UND_MED,QTD_SAIDA,QTD_SAIDA\n"
                                  '05/01/2024,1,"RICE, WHITE",KG,2.5,9\n06/01/2024,2,"OIL ""X""",UN,3,\n')
-    _write(scratch_dir, "t.csv", "CD_PRODUTO,DT_VENDA,DS_PRODUTO,UND_MED,QTD_SAIDA\r\n"3","07/01/2024","SALT","KG",7,5\r\n")
+    _write(scratch_dir, "t.csv", 'CD_PRODUTO,DT_VENDA,DS_PRODUTO,UND_MED,QTD_SAIDA\r\n"3","07/01/2024","SALT","KG",7,5\r\n')
     _write(scratch_dir, "u.csv", "CD_PRODUTO,DT_VENDA\n3,07/01/2024\n")
     rows = sorted(map(tuple, load_sales(read_sales_csv(spark, scratch_dir), 0.0, 1.0).select(
         "day", "line_no", "product_id", "product_name", "qty").collect()))
