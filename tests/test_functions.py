@@ -98,3 +98,10 @@ def test_scalar_safety_levels(spark):
     df = spark.createDataFrame([(100.0,)], "d double")
     lo, mid, hi = scalar_safety_levels(F.col("d"), 7)
     assert tuple(df.select(lo, mid, hi).collect()[0]) == (154, 254, 304)
+
+
+def test_strict_quantity_beyond_a_long_fails(spark):
+    df = spark.createDataFrame([("1e30",)], "qty string")
+    assert df.select(lenient_qty("qty")).first()[0] == 0
+    with pytest.raises(Exception, match="1e30"):
+        df.select(strict_qty("qty")).collect()

@@ -133,3 +133,10 @@ def test_forest_is_repeatable_under_repartitioning(spark):
     b = ModelRun(feats.repartition(5).orderBy(F.rand(1)), start=dt.date(2025, 1, 1), end=dt.date(2025, 1, 5),
                  forest_partitions=3).forest
     assert sorted(tuple(r) for r in a.collect()) == sorted(tuple(r) for r in b.collect())
+
+
+def test_scores_of_very_large_quantities(spark):
+    split = spark.createDataFrame([(1, "train")] * 4 + [(1, "test")] * 2, "product_id long, split string")
+    found = spark.createDataFrame([(1, m, q, float(q)) for m in md.MODELS for q in (4 * 10**9, 6 * 10**9)],
+                                  "product_id long, model string, qty long, prediction double")
+    assert {r.r2 for r in md.holdout_scores(split, found).collect()} == {1.0}
