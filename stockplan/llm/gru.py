@@ -11,6 +11,8 @@ import numpy as np
 
 STATE = 32
 WINDOW = 32
+# Parallel streams in training, and the tokens in each before there are more.
+LEAST_STREAMS, MOST_STREAMS, STREAM_TOKENS = 32, 128, 18_000
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -38,6 +40,8 @@ class RecurrentModel:
             "class": new(STATE, len(class_share)) * 0, "class_bias": np.log(class_share + 1e-9).astype(np.float32),
             "place": new(placed, STATE, places) * 0, "place_bias": np.log(place_share + 1e-9).astype(np.float32),
         }
+        # Sums of squared gradients, by which training shortens its steps.
+        self.moved = {k: np.full_like(v, 1e-4) for k, v in self.weights.items()}
 
     def step(self, tokens: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, tuple]:
         """The state after reading a token each, and what ``back`` needs."""
@@ -121,35 +125,53 @@ class RecurrentModel:
             error[np.arange(len(some)), plc[some]] -= 1
             grads["place"][c], grads["place_bias"][c] = flat[some].T @ error, error.sum(axis=0)
             back[some] += error @ w["place"][c].T
-        back, later = back.reshape(steps, -1, STATE), 0
+        back, later, given, own_error = back.reshape(steps, -1, STATE), 0, [], []
         for t in range(steps - 1, -1, -1):
             tokens, before, keep, reset, new, own = kept[t]
             later = later + back[t]
             d_new = later * (1 - keep) * (1 - new**2)
             d_keep = later * (before - new) * keep * (1 - keep)
             d_reset = d_new * own * reset * (1 - reset)
-            np.add.at(grads["input"], tokens, np.hstack([d_keep, d_reset, d_new]))
-            d_own = np.hstack([d_keep, d_reset, d_new * reset])
-            grads["state"] += before.T @ d_own
-            later = later * keep + d_own @ w["state"].T
+            given.append(np.hstack([d_keep, d_reset, d_new]))
+            own_error.append(np.hstack([d_keep, d_reset, d_new * reset]))
+            later = later * keep + own_error[-1] @ w["state"].T
+        grads["state"] = np.concatenate([k[1] for k in kept]).T @ np.concatenate(own_error[::-1])
+        # Rows of equal tokens are brought together and summed at once.
+        read = inputs.ravel()
+        order = np.argsort(read, kind="stable")
+        firsts = np.flatnonzero(np.diff(read[order], prepend=-1))
+        grads["input"][read[order][firsts]] = np.add.reduceat(np.concatenate(given[::-1])[order], firsts)
         return loss / n, {k: g / n for k, g in grads.items()}, state
 
-    def train(self, inputs: np.ndarray, classes: np.ndarray, places: np.ndarray, streams: int = 32,
-              passes: int = 2, rate: float = 0.05) -> list[float]:
-        """Learn from one long sequence of tokens, cut into parallel streams; returns the losses."""
-        length = len(inputs) // streams
-        if not length:
-            return []
-        shaped = [x[:length * streams].reshape(streams, length).T for x in (inputs, classes, places)]
-        read = np.vstack([np.zeros((1, streams), np.int64), shaped[0][:-1]])
-        moved, losses = {k: np.full_like(v, 1e-4) for k, v in self.weights.items()}, []
-        for _ in range(passes):
-            state = np.zeros((streams, STATE), np.float32)
-            for at in range(0, length, WINDOW):
-                part = slice(at, at + WINDOW)
-                loss, grads, state = self.gradients(read[part], shaped[1][part], shaped[2][part], state)
-                losses.append(float(loss))
-                for name, gradient in grads.items():
-                    moved[name] += gradient**2
-                    self.weights[name] -= (rate * gradient / np.sqrt(moved[name])).astype(np.float32)
+    def train(self, inputs: np.ndarray, classes: np.ndarray, places: np.ndarray, streams: int | None = None,
+              rate: float = 0.05) -> list[float]:
+        """Learn once from every token of a long sequence, cut into parallel streams; returns the losses.
+
+        By default there are more streams the longer the sequence is, as wide steps cost less a token.
+        """
+        streams = streams or min(max(len(inputs) // STREAM_TOKENS, LEAST_STREAMS), MOST_STREAMS)
+        length, longer = divmod(len(inputs), streams)  # the first streams have a token more
+        starts = np.arange(streams) * length + np.minimum(np.arange(streams), longer)
+        state, losses = np.zeros((streams, STATE), np.float32), []
+        windows = [(at, min(at + WINDOW, length), streams) for at in range(0, length, WINDOW)]
+        for first, end, live in windows + [(length, length + 1, longer)] * (longer > 0):
+            at = np.arange(first, end)[:, None] + starts[:live]
+            read = np.where(at > starts[:live], inputs[at - 1], 0).astype(np.int64)
+            loss, grads, state = self.gradients(read, classes[at].astype(np.int64), places[at].astype(np.int64), state[:live])
+            losses.append(float(loss))
+            for name, gradient in grads.items():
+                self.moved[name] += gradient**2
+                self.weights[name] -= (rate * gradient / np.sqrt(self.moved[name])).astype(np.float32)
         return losses
+
+    def learned(self) -> np.ndarray:
+        """All that training changes, as one row of numbers; its length does not depend on the texts."""
+        return np.concatenate([v.ravel() for held in (self.weights, self.moved) for v in held.values()])
+
+    def resume(self, learned: np.ndarray) -> None:
+        """Go on from what ``learned`` returned, or from an average of such rows."""
+        at = 0
+        for held in (self.weights, self.moved):
+            for name, value in held.items():
+                held[name] = learned[at:at + value.size].reshape(value.shape).astype(np.float32)
+                at += value.size

@@ -4,7 +4,8 @@ Every distinct word of the training texts is counted, and the table of counts st
 To score texts, they are dealt into blocks of bounded size; each block asks for the counts of its
 own distinct words only, which come back to it by a join. The recurrent model (``stockplan.llm.gru``)
 knows the most frequent words by themselves; the others belong to classes by how often they occur,
-within which a word's probability is its share of the class's count.
+within which a word's probability is its share of the class's count. It learns from every training
+text: each block trains a copy of the model, and the copies are averaged after each pass.
 """
 
 from __future__ import annotations
@@ -27,6 +28,9 @@ WORDS_IN_MEMORY = 300_000
 # Frequent words with weights of their own: classes of neighbouring frequency and places in each.
 CLASSES, PLACES = 32, 48
 SIZE_CLASSES = 40
+PASSES = 2
+# Numbers of a trained model that are averaged together.
+SLICE = 8192
 # The end of a text is a token too; no word is empty.
 END = b""
 
@@ -92,17 +96,23 @@ class Vocabulary:
     def inputs(self) -> int:
         return 1 + CLASSES * PLACES + SIZE_CLASSES
 
-    def locate(self, words: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Input, class, place and natural log of the known share in the class, for each word."""
+    def locate(self, words: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Input and natural log of the known share in the class, for each word."""
         size = np.ceil(np.log2(counts + 1)).astype(np.int64)  # binary digits of the count
-        cls, place, known = CLASSES + size, np.zeros(len(words), np.int64), np.log(counts + SMOOTHING) - self.class_log[size]
+        known = np.log(counts + SMOOTHING) - self.class_log[size]
         token = 1 + CLASSES * PLACES + size
         if len(self.keys):
             at = np.minimum(np.searchsorted(self.keys, words), len(self.keys) - 1)
             own = self.keys[at] == words
-            rank = self.order[at[own]]
-            cls[own], place[own], known[own], token[own] = rank // PLACES, rank % PLACES, 0, 1 + rank
-        return token, cls, place, known
+            known[own], token[own] = 0, 1 + self.order[at[own]]
+        return token.astype(np.int16), known
+
+
+def in_classes(packed: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Input, class and place of each token of a text stored as 16-bit inputs."""
+    token = np.frombuffer(packed, np.int16)
+    rank, frequent = token - 1, token <= CLASSES * PLACES
+    return token, np.where(frequent, rank // PLACES, rank - CLASSES * PLACES + CLASSES), np.where(frequent, rank % PLACES, 0)
 
 
 def build_vocabulary(counts: DataFrame) -> Vocabulary:
@@ -154,56 +164,100 @@ def _in_blocks(docs: DataFrame, counts: DataFrame, blocks: int, answer, schema:
     return dealt.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(joined, schema)
 
 
-def fit_model(docs: DataFrame, counts: DataFrame, vocabulary: Vocabulary, training: Column,
-              rows: int = 1200, most_tokens: int = 600_000) -> RecurrentModel:
-    """A model trained on at most ``rows`` training documents and ``most_tokens`` of their tokens."""
-    model = RecurrentModel(vocabulary.inputs, vocabulary.class_share, vocabulary.place_share)
-    chosen = docs.where(training).select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows).distinct()
-    sample = docs.join(F.broadcast(chosen), "doc_id").select("doc_id", "text")
+def _average(learned: DataFrame) -> np.ndarray:
+    """The mean of the blocks' trained models, weighted by their tokens, in the order of the blocks."""
 
-    def located(rows, texts, words, counted):
-        # Without the occurrence itself, so that words seen once teach the chance of new words.
-        places = np.stack(vocabulary.locate(words, np.maximum(counted - 1, 0))[:3]).astype(np.int32)
-        return pa.table({"doc_id": rows.column("doc_id").cast(pa.string()),
-                         "tokens": pa.array([places[:, t].tobytes() for t in texts], pa.binary())})
-
-    found = _in_blocks(sample, counts, 4, located, "doc_id string, tokens binary").toArrow().sort_by("doc_id")
-    read = [np.frombuffer(t, np.int32).reshape(3, -1) for t in found.column("tokens").to_pylist()]
-    if read:
-        model.train(*np.concatenate(read, axis=1)[:, :most_tokens].astype(np.int64))
-    return model
+    def add(batches):
+        slices, totals, weights = [], [], []
+        for batch in batches:
+            for part, n, numbers in zip(*(batch.column(c).to_pylist() for c in ("slice", "n", "numbers"))):
+                if not slices or slices[-1] != part:
+                    slices.append(part)
+                    totals.append(0.0)
+                    weights.append(0)
+                totals[-1] = totals[-1] + n * np.frombuffer(numbers, np.float32).astype(np.float64)
+                weights[-1] += n
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(slices, pa.int32()), pa.array([(t / n).tobytes() for t, n in zip(totals, weights)], pa.binary())],
+            names=["slice", "numbers"])
 
+    means = (learned.repartition("slice").sortWithinPartitions("slice", "block")
+             .mapInArrow(add, "slice int, numbers binary").collect())
+    return np.concatenate([np.frombuffer(r.numbers) for r in sorted(means, key=lambda r: r.slice)] or [np.zeros(0)])
 
-FIELDS = {"doc_id": pa.int64(), "held_out": pa.bool_(), "n_tokens": pa.int64(), "n_known": pa.int64(),
-          "train_tokens": pa.int64(), "base_score": pa.float64(), "score": pa.float64()}
 
+def fit_model(taught: DataFrame, vocabulary: Vocabulary, blocks: int, passes: int = PASSES) -> RecurrentModel:
+    """A model trained on all texts of ``taught`` (``block, doc_id, taught``: 16-bit inputs).
 
-def score_texts(docs: DataFrame, held_out: Column, rows: int = 1200) -> DataFrame:
+    In each pass every block goes on from the same model and learns from all of its texts. Only the
+    models' numbers, which do not grow with the texts, leave the blocks.
+    """
+    model = RecurrentModel(vocabulary.inputs, vocabulary.class_share, vocabulary.place_share)
+    dealt = taught.repartition(blocks, "block")
+    for _ in range(passes):
+        start = model.learned()
+
+        def learn(rows: pa.Table) -> pa.Table:
+            own = RecurrentModel(vocabulary.inputs, vocabulary.class_share, vocabulary.place_share)
+            own.resume(start)
+            texts = rows.sort_by([("doc_id", "ascending"), ("taught", "ascending")]).column("taught")
+            sequence = in_classes(b"".join(texts.to_pylist()))
+            own.train(*sequence)
+            numbers = own.learned()
+            slices = range(0, len(numbers), SLICE)
+            return pa.table({"block": pa.array([rows.column("block")[0].as_py()] * len(slices), pa.int32()),
+                             "slice": pa.array(range(len(slices)), pa.int32()),
+                             "n": pa.array([len(sequence[0])] * len(slices), pa.int64()),
+                             "numbers": pa.array([numbers[at:at + SLICE].tobytes() for at in slices], pa.binary())})
+
+        mean = _average(dealt.groupBy("block").applyInArrow(learn, "block int, slice int, n bigint, numbers binary"))
+        if len(mean):
+            model.resume(mean)
+    return model
+
+
+def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     """Base-10 log-probabilities of every document's whole text.
 
     ``n_tokens`` counts words and the end, ``n_known`` those that occur in the training texts,
     ``train_tokens`` all tokens of these; ``base_score`` is the smoothed frequency model and
     ``score`` the recurrent one. Null and empty texts consist of their end. Texts for which
-    ``held_out`` is true are neither counted nor trained on.
+    ``held_out`` is true are neither counted nor trained on; all others are both.
     """
     docs = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
     counts = stored(count_words(docs, ~F.col("held_out")), "word-counts")
     vocabulary = build_vocabulary(counts)
-    model = fit_model(docs, counts, vocabulary, ~F.col("held_out"), rows)
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    blocks = max(1, ceil(size / BLOCK_BYTES))
 
-    def scored(rows, texts, words, counted):
-        token, cls, place, known = vocabulary.locate(words, counted)
-        whole = vocabulary.total + SMOOTHING * (vocabulary.distinct + 1)
-        base = np.log10((counted + SMOOTHING) / whole)
-        model_logs = model.score([(token[t], cls[t], place[t]) for t in texts])
-        columns = [rows.column("doc_id").combine_chunks(), rows.column("held_out").combine_chunks(),
-                   [len(t) for t in texts], [int((counted[t] > 0).sum()) for t in texts],
-                   [vocabulary.total] * len(texts), [float(base[t].sum()) for t in texts],
-                   [float(s + known[t].sum()) / np.log(10) for s, t in zip(model_logs, texts)]]
-        return pa.table([c if isinstance(c, pa.Array) else pa.array(c, t) for c, t in zip(columns, FIELDS.values())],
-                        names=list(FIELDS))
-
-    return _in_blocks(docs, counts, max(1, ceil(size / BLOCK_BYTES)), scored,
-                      "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, "
-                      "base_score double, score double")
+    def located(rows, texts, words, counted):
+        token, known = vocabulary.locate(words, counted)
+        # Without the occurrence itself, so that words seen once teach the chance of new words.
+        taught, _ = vocabulary.locate(words, np.maximum(counted - 1, 0))
+        base = np.log10((counted + SMOOTHING) / (vocabulary.total + SMOOTHING * (vocabulary.distinct + 1)))
+        held = rows.column("held_out").to_pylist()
+        return pa.table({
+            "block": rows.column("block"), "doc_id": rows.column("doc_id"), "held_out": rows.column("held_out"),
+            "n_tokens": pa.array([len(t) for t in texts], pa.int64()),
+            "n_known": pa.array([int((counted[t] > 0).sum()) for t in texts], pa.int64()),
+            "base_score": pa.array([float(base[t].sum()) for t in texts], pa.float64()),
+            "known": pa.array([float(known[t].sum()) for t in texts], pa.float64()),
+            "tokens": pa.array([token[t].tobytes() for t in texts], pa.binary()),
+            "taught": pa.array([None if out else taught[t].tobytes() for t, out in zip(texts, held)], pa.binary())})
+
+    read = stored(_in_blocks(docs, counts, blocks, located,
+                             "block int, doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, "
+                             "base_score double, known double, tokens binary, taught binary"), "located-texts")
+    model = fit_model(read.where("not held_out").select("block", "doc_id", "taught"), vocabulary, blocks)
+
+    def scored(batches):
+        for batch in batches:
+            logs = model.score([in_classes(t) for t in batch.column("tokens").to_pylist()])
+            score = (logs + batch.column("known").to_numpy()) / np.log(10)
+            kept = ["doc_id", "held_out", "n_tokens", "n_known", "base_score"]
+            yield pa.RecordBatch.from_arrays([*map(batch.column, kept), pa.array(score, pa.float64())], names=[*kept, "score"])
+
+    return (read.drop("block", "taught")
+            .mapInArrow(scored, "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, base_score double, score double")
+            .select("doc_id", "held_out", "n_tokens", "n_known", F.lit(vocabulary.total).cast("bigint").alias("train_tokens"),
+                    "base_score", "score"))

@@ -69,3 +69,32 @@ def test_scores_of_documents(spark):
     apart = [i for i in held if i > 3]
     assert sum(rows[i].score for i in apart) > sum(rows[i].base_score for i in apart)
     assert lm.score_texts(docs.limit(0), F.lit(False)).count() == 0
+
+
+def test_every_training_text_teaches_word_order(spark, monkeypatch):
+    # Made-up texts: a pair of words always stands in one order, but only in the last of many documents.
+    monkeypatch.setattr(lm, "BLOCK_BYTES", 60_000)
+    rng = random.Random(2)
+    plain = " ".join(rng.choice(("up", "down")) for _ in range(100))
+    rows = [(i, plain if i < 1500 else "left right " * 50) for i in range(3000)]
+    rows += [(-1, "left right " * 50), (-2, "right right left left " * 25)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: r for r in lm.score_texts(docs, F.col("doc_id") < 0).where("held_out").collect()}
+    assert math.isclose(found[-1].base_score, found[-2].base_score)
+    assert found[-1].score > found[-2].score + 20
+
+
+def test_training_uses_each_token_once(monkeypatch):
+    model, rng = small_model(3)
+    seen, gradients = [], model.gradients
+
+    def watched(inputs, classes, places, state):
+        seen.extend(classes.ravel() * 4 + places.ravel())
+        return gradients(inputs, classes, places, state)
+
+    monkeypatch.setattr(model, "gradients", watched)
+    for n in (0, 5, 32, 32 * 33 + 7):
+        seen.clear()
+        tokens = [rng.integers(0, m, n) for m in (9, 5, 4)]
+        model.train(*tokens)
+        assert sorted(seen) == sorted(tokens[1] * 4 + tokens[2])
