@@ -50,10 +50,10 @@ def fingerprint(text: bytes, words: int = 4) -> int:
                           "little", signed=True)
 
 
-def fingerprints(docs: DataFrame, words: int = 4) -> DataFrame:
-    """``doc_id, bits`` for every row; a null text counts as empty."""
+def fingerprints(docs: DataFrame, words: int = 4, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """``bits`` and the columns ``keep`` for every row; a null text counts as empty."""
     return map_texts(docs, lambda: lambda texts: {"bits": [fingerprint(t, words) for t in utf8(texts)]},
-                     {"bits": "bigint"})
+                     {"bits": "bigint"}, keep)
 
 
 def _masks(upper: bool, lower: bool) -> F.Column:
@@ -134,6 +134,20 @@ def linked_fingerprints(prints: DataFrame, distance: int = 4, most_in_half: int
     return found if crowded is None else found.union(_midpoint_links(crowded))
 
 
+def _linked_rows(docs: DataFrame, words: int, distance: int, most_in_half: int) -> tuple[DataFrame, DataFrame]:
+    """``doc_id, content, bits`` of every row; ``bits, first, root`` of every distinct fingerprint.
+
+    ``first`` is its smallest pair of ``doc_id`` and ``content`` (a hash of the text), null if no row has an id.
+    """
+    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("content"))
+    rows = stored(fingerprints(texts, words, ("doc_id", "content")), "fingerprints")
+    named = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "content"))
+    prints = stored(rows.groupBy("bits").agg(F.min(named).alias("first")), "distinct-fingerprints")
+    links = linked_fingerprints(prints.select("bits"), distance, most_in_half)
+    roots = connected_components(links).withColumnRenamed("node", "bits")
+    return rows, prints.join(roots, "bits", "left").select("bits", "first", F.coalesce("root", "bits").alias("root"))
+
+
 def near_duplicates(docs: DataFrame, words: int = 4, distance: int = 4, most_in_half: int = 2000) -> DataFrame:
     """``doc_id, fingerprint, component_id`` for every document.
 
@@ -142,12 +156,8 @@ def near_duplicates(docs: DataFrame, words: int = 4, distance: int = 4, most_in_
     fingerprint zero and are linked like any other. Repeated rows stay repeated. A null
     ``doc_id`` is never a component's id unless the component has no other.
     """
-    rows = stored(fingerprints(docs, words), "fingerprints")
-    prints = stored(rows.groupBy("bits").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
-    links = linked_fingerprints(prints.select("bits"), distance, most_in_half)
-    roots = connected_components(links).withColumnRenamed("node", "bits")
-    member = prints.join(roots, "bits", "left").select("bits", "first_id", F.coalesce("root", "bits").alias("root"))
-    smallest = member.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    rows, member = _linked_rows(docs, words, distance, most_in_half)
+    smallest = member.groupBy("root").agg(F.min("first.doc_id").alias("component_id"))
     groups = member.join(smallest, "root").select("bits", "component_id")
     return rows.join(groups, "bits", "left").select(
         "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
@@ -156,9 +166,12 @@ def near_duplicates(docs: DataFrame, words: int = 4, distance: int = 4, most_in_
 def one_of_each(docs: DataFrame, words: int = 4, distance: int = 4) -> DataFrame:
     """The documents without near-copies: of each group the one with the smallest ``doc_id`` stays.
 
-    All columns are kept. Rows that repeat a ``doc_id`` are one document; rows without one stay.
+    All columns are kept. Rows that repeat both ``doc_id`` and text are one document; different texts
+    under one ``doc_id`` are documents of their own. Rows without a ``doc_id`` stay.
     """
-    groups = near_duplicates(docs, words, distance)
-    kept = groups.where("doc_id = component_id").select("doc_id")
-    named = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    _, member = _linked_rows(docs, words, distance, most_in_half=2000)
+    kept = (member.groupBy("root").agg(F.min("first").alias("first")).where("first is not null")
+            .select(F.col("first.doc_id").alias("kept_id"), F.col("first.content").alias("kept_content")))
+    same = (docs["doc_id"] == kept["kept_id"]) & (F.xxhash64(docs["text"]) == kept["kept_content"])
+    named = docs.join(kept, same, "left_semi").dropDuplicates(["doc_id", "text"]).select(docs.columns)
     return named.unionByName(docs.where("doc_id is null"))

@@ -63,3 +63,11 @@ def test_one_of_each_keeps_columns_and_rows_without_id(spark):
     rows = simhash.one_of_each(docs).collect()
     assert sorted((r.doc_id or -1, r.fingerprint) for r in rows) == [(-1, "c"), (2, "b")]
     assert simhash.one_of_each(docs.limit(0)).count() == 0
+
+
+def test_different_texts_under_one_id_do_not_replace_each_other(spark):
+    shared, alone, other = (" ".join(f"{w}{i}" for i in range(60)) for w in ("shared", "alone", "other"))
+    rows = [(3, shared), (5, shared), (5, alone), (5, alone), (5, other), (None, shared)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in simhash.one_of_each(docs).collect()]
+    assert sorted(kept, key=str) == sorted([(3, shared), (5, alone), (5, other), (None, shared)], key=str)
