@@ -17,10 +17,16 @@ from stockplan.llm import (
     repeats,
     simhash,
     toxicity,
+    url_filter,
 )
 from stockplan.llm.labels import remainder
+from stockplan.llm.url_filter import ALLOW, BLOCK, Rule
 from stockplan.sources.tables import read_table
 
+# Hosts and path starts whose pages a crawl takes or leaves without asking the model.
+CRAWL_RULES = [Rule(ALLOW, "org", "/"), Rule(BLOCK, "example.org", "/es/"), Rule(BLOCK, "example.org", "/en/1"),
+               Rule(ALLOW, "com", "/fr/"), Rule(BLOCK, "com", "/de/")]
+
 
 def simhash_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose SimHash over four-word runs differs in at most four bits."""
@@ -78,3 +84,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without strings of 200 bytes that occur elsewhere."""
     return repeats.remove_repeats(read_table(spark, data_dir, "documents"), least=200)
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which pages to crawl, by the crawl's rules and by a model of how URLs are written."""
+    return url_filter.judge_pages(read_table(spark, data_dir, "pages"), CRAWL_RULES)
