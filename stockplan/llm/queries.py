@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockplan.llm import (
     bpe,
+    collocations,
     contamination,
     fingerprints,
     language_model,
@@ -86,6 +87,11 @@ def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     return repeats.remove_repeats(read_table(spark, data_dir, "documents"), least=200)
 
 
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The two thousand phrases of each language whose words belong together most."""
+    return collocations.find_collocations(read_table(spark, data_dir, "documents"), least=10, covered_percent=50, best=2000)
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which pages to crawl, by the crawl's rules and by a model of how URLs are written."""
     return url_filter.judge_pages(read_table(spark, data_dir, "pages"), CRAWL_RULES)
