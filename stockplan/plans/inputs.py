@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from stockplan.session import checkpoint_dir
+from stockplan.session import checkpoint_dir, new_run_dir
 from stockplan.sources.actuals import load_actuals
 from stockplan.sources.sales import load_sales
 from stockplan.sources.settings import PlanSettings, load_settings
+from stockplan.sources.sinks import write_and_reload
 from stockplan.sources.tables import (EXPORT_LINES, MONTHLY_DEMAND, SALE_HISTORY,
                                       read_table)
 
@@ -29,7 +32,10 @@ def raw_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def settings(spark: SparkSession, data_dir: str) -> PlanSettings:
-    return load_settings(spark, data_dir)
+    """The trim quantiles, end date and monthly lead time that are set; the rest are fixed rules."""
+    found = load_settings(spark, data_dir)
+    return replace(DEFAULTS, lower_quantile=found.lower_quantile, upper_quantile=found.upper_quantile,
+                   forecast_end_date=found.forecast_end_date, lead_time_days=found.lead_time_days)
 
 
 def cleaned_sales(spark: SparkSession, data_dir: str, strict: bool = False,
@@ -44,6 +50,11 @@ def actuals(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_actuals(raw_actuals(spark, data_dir))
 
 
+def written(df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Write ``df`` as the table ``name`` of a fresh run folder and return the stored table."""
+    return write_and_reload(df.sparkSession, df, f"{new_run_dir(df.sparkSession, name)}/{name}", partition_by)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage.
 

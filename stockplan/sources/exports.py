@@ -61,7 +61,7 @@ def split_fields(line: Column) -> Column:
     Lines without any double quote take a plain split at every comma.
     """
     quoted = F.transform(F.split(line, _SPLIT_FIELDS, -1),
-                         lambda f: F.replace(F.regexp_replace(f, r'^"(.*)"$', "$1"), F.lit('""'), F.lit('"')))
+                         lambda f: F.replace(F.regexp_replace(f, r'(?s)^"(.*)"$', "$1"), F.lit('""'), F.lit('"')))
     return F.when(F.instr(line, '"') == 0, F.split(line, ",", -1)).otherwise(quoted)
 
 
@@ -95,7 +95,11 @@ def header_report(lines: DataFrame) -> DataFrame:
 
 
 def rejected_files(lines: DataFrame) -> DataFrame:
-    """Files missing required names, with the names required, found and missing."""
+    """Files missing required names, with the names required, found and missing.
+
+    A file that ends inside a quoted field has no header report; it is listed by
+    ``stockplan.sources.records.unclosed_files``.
+    """
     required = F.array(*[F.lit(n) for n in REQUIRED_EXPORT_FIELDS])
     return file_headers(lines).where(F.size("missing") > 0).select(
         "file_name", required.alias("required"), F.col("names").alias("found"), "missing")

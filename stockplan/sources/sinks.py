@@ -22,14 +22,15 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet",
     return path
 
 
-def write_and_reload(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+def write_and_reload(spark: SparkSession, df: DataFrame, path: str,
+                     partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as Parquet and return a scan of the written table.
 
     Used to cut the lineage of expensive results (a trained forecast) so that
     every later report reads the stored rows instead of recomputing them.
     """
-    write_table(df, path)
-    return spark.read.schema(df.schema).parquet(path)
+    write_table(df, path, partition_by=partition_by)
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def write_tables(tables: dict[str, DataFrame], folder: str, fmt: str = "parquet",

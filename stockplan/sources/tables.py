@@ -8,6 +8,8 @@ SALE_HISTORY = "sale_history"
 EXPORT_LINES = "export_lines"
 MONTHLY_DEMAND = "monthly_demand"
 PLAN_SETTINGS = "plan_settings"
+CODED_SALES = "coded_sales"
+MULTILINE_EXPORTS = "multiline_exports"
 
 
 def table_path(data_dir: str, name: str) -> str:
