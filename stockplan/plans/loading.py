@@ -9,20 +9,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockplan.operators import quality as qa
 from stockplan.operators import sketches as sk
-from stockplan.plans.inputs import DEFAULTS, actuals, cleaned_sales, raw_sales, settings
+from stockplan.operators import trim_history as th
+from stockplan.plans.inputs import DEFAULTS, actuals, cleaned_sales, raw_sales, settings, written
+from stockplan.session import new_run_dir
 from stockplan.sources.sales import load_sales
 
 
 def sales_history_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned sale lines: lenient whole units, day-first dates, global 5% / 95% trim."""
-    return cleaned_sales(spark, data_dir)
+    return written(cleaned_sales(spark, data_dir), "sales_history_load")
 
 
 def sales_history_load_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Strict sales load: junk quantity text fails the load; trim quantiles from settings."""
     plan = settings(spark, data_dir)
-    return load_sales(raw_sales(spark, data_dir), plan.lower_quantile, plan.upper_quantile,
-                      strict=True)
+    lines = load_sales(raw_sales(spark, data_dir), plan.lower_quantile, plan.upper_quantile, strict=True)
+    return written(lines, "sales_history_load_strict")
 
 
 def quantity_rounding(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,10 +48,16 @@ def outlier_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
                           DEFAULTS.upper_quantile)
 
 
+def trim_bounds_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trim bounds at the end of each month in which lines arrived; counts per file are kept as a table."""
+    counts = th.add_quantity_counts(raw_sales(spark, data_dir), f"{new_run_dir(spark, 'trim_history')}/quantity_counts")
+    return th.trim_history(counts, DEFAULTS.lower_quantile, DEFAULTS.upper_quantile)
+
+
 def sales_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lines the sales load drops: missing or invalid date, or outlier quantity."""
-    return qa.load_rejects(raw_sales(spark, data_dir), DEFAULTS.lower_quantile,
-                           DEFAULTS.upper_quantile)
+    """Lines the sales load drops (missing or invalid date, outlier quantity), as a quarantine table."""
+    rejects = qa.load_rejects(raw_sales(spark, data_dir), DEFAULTS.lower_quantile, DEFAULTS.upper_quantile)
+    return written(rejects, "sales_line_rejects")
 
 
 def product_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +83,7 @@ def trim_impact_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def actuals_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly actual demand rows: month start, numeric code, name, whole units."""
-    return actuals(spark, data_dir)
+    return written(actuals(spark, data_dir), "actuals_load")
 
 
 def actuals_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
