@@ -178,22 +178,24 @@ def linear_predict(standardized: DataFrame, fit: DataFrame, cols=FEATURE_COLUMNS
     return joined.select(*keep, pred.alias("prediction"))
 
 
-FOREST_OUTPUT = T.StructType([
-    T.StructField("product_id", T.LongType()),
-    T.StructField("day", T.DateType()),
-    T.StructField("split", T.StringType()),
-    T.StructField("qty", T.LongType()),
-    T.StructField("prediction", T.DoubleType()),
-])
-
-
-def _forest_group(cols, n_trees: int, seed: int):
+def _forest_output(product: T.DataType) -> T.StructType:
+    """Columns of the forest predictions, for product codes of the given type."""
+    return T.StructType([
+        T.StructField("product_id", product),
+        T.StructField("day", T.DateType()),
+        T.StructField("split", T.StringType()),
+        T.StructField("qty", T.LongType()),
+        T.StructField("prediction", T.DoubleType()),
+    ])
+
+
+def _forest_group(cols, output: T.StructType, n_trees: int, seed: int):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(["day", "split"], kind="mergesort").reset_index(drop=True)
         train = pdf[pdf["split"] == "train"]
         rest = pdf[pdf["split"] != "train"]
         if train.empty or rest.empty:
-            return pd.DataFrame({f.name: pd.Series([], dtype=object) for f in FOREST_OUTPUT})
+            return pd.DataFrame({f.name: pd.Series([], dtype=object) for f in output})
         forest = fit_forest(train[list(cols)].to_numpy(dtype=np.float64),
                             train["qty"].to_numpy(dtype=np.float64), n_trees, seed)
         x = rest[list(cols)].to_numpy(dtype=np.float64)
@@ -228,8 +230,9 @@ def forest_predictions(standardized: DataFrame, future: DataFrame, n_trees: int
     if partitions:
         # AQE sizes tasks by bytes, not CPU; a fixed count spreads the fits over all cores.
         rows = rows.repartition(partitions, "product_id")
+    output = _forest_output(history.schema["product_id"].dataType)
     return (rows.groupBy("product_id")
-            .applyInPandas(_forest_group(cols, n_trees, seed), schema=FOREST_OUTPUT))
+            .applyInPandas(_forest_group(cols, output, n_trees, seed), schema=output))
 
 
 def _r2(sse: Column, sst: Column) -> Column:

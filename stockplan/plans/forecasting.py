@@ -16,7 +16,7 @@ from stockplan.operators import evaluation as ev
 from stockplan.operators import models as md
 from stockplan.operators import series as sr
 from stockplan.operators.planning import markup_plan
-from stockplan.plans.inputs import actuals, cleaned_sales, materialize, settings
+from stockplan.plans.inputs import actuals, cleaned_sales, materialize, settings, written
 from stockplan.plans.modelling import YEAR_END, YEAR_START, ModelRun
 
 # The stand-in forecast moves history forward 53 weeks.
@@ -54,7 +54,7 @@ def gap_filled_daily_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model feature table: daily series, calendar fields, moving averages."""
-    return _features(spark, data_dir)
+    return written(_features(spark, data_dir), "daily_features")
 
 
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,12 +122,12 @@ def forest_forecast_2025(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def demand_forecast_2025(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily 2025 forecast with each product's better holdout model."""
-    return _year_run(spark, data_dir).forecast
+    return written(_year_run(spark, data_dir).forecast, "demand_forecast_2025")
 
 
 def demand_forecast_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily forecast to the configured end date with each product's better model."""
-    return _to_end_run(spark, data_dir).forecast
+    return written(_to_end_run(spark, data_dir).forecast, "demand_forecast_to_end")
 
 
 def minimum_slice_monthly_plan(spark: SparkSession, data_dir: str) -> DataFrame:

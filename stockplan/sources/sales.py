@@ -22,6 +22,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from stockplan.functions.dates import parse_day_first
 from stockplan.functions.quantity import lenient_qty, strict_qty, strict_rejected
@@ -59,19 +60,24 @@ def require_columns(df: DataFrame, required=REQUIRED_SALE_FIELDS) -> DataFrame:
 def parse_sale_lines(raw: DataFrame, strict: bool = False) -> DataFrame:
     """Type every raw line: ``day`` (NULL when invalid), ``product_id`` and whole-unit ``qty``.
 
-    The raw texts stay alongside as ``raw_date`` and ``raw_qty``. No row is dropped.
+    Product codes keep their kind: text stays as it is, so that case, leading zeros and spaces tell
+    products apart, and numbers become longs. The raw texts stay alongside as ``raw_date`` and
+    ``raw_qty``. No row is dropped.
     """
     require_columns(raw)
     qty_rule = strict_qty if strict else lenient_qty
+    code = F.col("product_code")
+    if not isinstance(raw.schema["product_code"].dataType, StringType):
+        code = code.cast("long")
     return raw.select(
         "source_file", "line_no",
         F.col("sale_date").alias("raw_date"),
         F.col("qty").alias("raw_qty"),
         parse_day_first("sale_date").alias("day"),
-        F.col("product_code").cast("long").alias("product_id"),
+        code.alias("product_id"),
         "product_name", "unit",
         qty_rule(F.col("qty")).alias("qty"),
-        "received_at",
+        *[c for c in ("received_at",) if c in raw.columns],
     )
 
 
