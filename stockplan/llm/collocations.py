@@ -43,7 +43,7 @@ class Sizes:
     range: int = 16 << 20
 
 
-# Starts of texts that the borders are chosen from. Borders only balance the work; they change no count.
+# About how many starts of texts the borders are chosen from. Borders only balance the work; they change no count.
 SAMPLE_TEXTS, SAMPLE_CHARS = 2000, 1000
 
 
@@ -128,10 +128,9 @@ def _shard_transducers(docs: DataFrame, borders: list[tuple], shard_bytes: int)
 
 def _borders(docs: DataFrame, range_bytes: int) -> list[tuple]:
     """Borders (language and window) of about equal ranges, as many as the size of all texts asks for."""
-    size = Observation()
-    sample = (docs.observe(size, F.sum(F.octet_length("text")).alias("n_bytes"))
-              .select("lang", F.substring("text", 1, SAMPLE_CHARS).alias("text"))
-              .orderBy(F.rand(1)).limit(SAMPLE_TEXTS).collect())
+    size, share = Observation(), SAMPLE_TEXTS / max(1, docs.count())
+    sample = (docs.observe(size, F.sum(F.octet_length("text")).alias("n_bytes")).where(F.rand(1) < share)
+              .select("lang", F.substring("text", 1, SAMPLE_CHARS).alias("text")).collect())
     windows = []
     for lang, text in sample:
         tokens = [t for part in _tokens((text or "").encode()) for t in part.to_pylist()] + [END, END]
