@@ -39,7 +39,7 @@ SLICE_BYTES = 1 << 20
 class Sizes:
     """Bytes of words that a task counts at once, and bytes of text that a range stands for."""
 
-    shard: int = 64 << 20
+    shard: int = 32 << 20
     range: int = 16 << 20
 
 
