@@ -46,6 +46,9 @@ class Sizes:
 # About how many starts of texts the borders are chosen from. Borders only balance the work; they change no count.
 SAMPLE_TEXTS, SAMPLE_CHARS = 2000, 1000
 
+# Lots in which the phrases of a language are ranked at once.
+RANKING_LOTS = 64
+
 
 def _tokens(text: bytes, slice_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """The words of a text and the ends of its pieces, the last included, in slices cut at blanks or ends."""
@@ -203,8 +206,11 @@ def find_collocations(docs: DataFrame, least: int = 10, covered_percent: int = 5
     kept = (scored.join(covers, ["lang", "phrase"], "left")
             .where(F.col("longer").isNull() | (100 * F.col("longer") < covered_percent * F.col("a"))))
 
-    order = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
-    top = kept.select("*", F.row_number().over(order).alias("rank")).where(F.col("rank") <= best)
+    # A language may hold most phrases, so each of its lots is cut down to its own best ones first.
+    order = [F.desc("cut.score"), F.desc("a"), "phrase"]
+    lots = kept.withColumn("lot", F.pmod(F.xxhash64("phrase"), F.lit(RANKING_LOTS)))
+    for groups in (["lang", "lot"], ["lang"]):
+        lots = lots.withColumn("rank", F.row_number().over(Window.partitionBy(*groups).orderBy(*order))).where(F.col("rank") <= best)
     totals = counts.where("n_words = 0").select("lang", "n")
-    return top.join(totals, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "cut.l", "cut.r",
+    return lots.join(totals, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "cut.l", "cut.r",
                                            "n", "cut.score")
