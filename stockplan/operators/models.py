@@ -39,7 +39,7 @@ MODELS = (LINEAR, FOREST)
 _RANK_TOLERANCE = 1e-10
 
 
-def _n_test(n: Column, test_size: float) -> Column:
+def n_test_rows(n: Column, test_size: float) -> Column:
     """``ceil(test_size * n)`` in exact integer arithmetic (``test_size`` as a fraction)."""
     frac = Fraction(test_size).limit_denominator(1_000_000)
     num, den = frac.numerator, frac.denominator
@@ -55,7 +55,7 @@ def holdout_split(features: DataFrame, test_size: float = 0.2) -> DataFrame:
     n = F.count(F.lit(1)).over(whole)
     out = features.select("*", F.row_number().over(by_day).cast("long").alias("row_index"),
                           n.alias("n_rows"))
-    split = F.when(F.col("row_index") > F.col("n_rows") - _n_test(F.col("n_rows"), test_size),
+    split = F.when(F.col("row_index") > F.col("n_rows") - n_test_rows(F.col("n_rows"), test_size),
                    F.lit("test")).otherwise(F.lit("train"))
     return out.withColumn("split", split)
 
@@ -124,7 +124,8 @@ def _solve_schema(cols) -> T.StructType:
     return T.StructType([T.StructField(f"coef_{c}", T.DoubleType()) for c in cols])
 
 
-def _make_solver(cols):
+def make_solver(cols):
+    """A pandas UDF from covariances, covariances with ``qty`` and scales (structs) to coefficients."""
     k = len(cols)
     pairs = _pairs(cols)
 
@@ -157,7 +158,7 @@ def linear_fit(split: DataFrame, stats: DataFrame, cols=FEATURE_COLUMNS) -> Data
     """
     moments = linear_moments(split, stats, cols)
     pairs = _pairs(cols)
-    solver = _make_solver(cols)
+    solver = make_solver(cols)
     coefs = solver(
         F.struct(*[F.col(f"cov_{i}_{j}") for i, j in pairs]),
         F.struct(*[F.col(f"covy_{i}") for i in range(len(cols))]),

@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stockplan.plans.inputs import raw_exports, written
 from stockplan.session import new_run_dir
 from stockplan.sources import exports as ex
-from stockplan.sources.records import join_open_lines, unclosed_files
+from stockplan.sources.records import join_open_lines
 from stockplan.sources.sinks import write_and_reload, write_table
 from stockplan.sources.tables import MULTILINE_EXPORTS, read_table
 
@@ -38,10 +37,7 @@ def multiline_files_load(spark: SparkSession, data_dir: str) -> DataFrame:
     Files lacking required names, or ending inside a quoted field, give no rows and are reported.
     """
     lines = read_table(spark, data_dir, MULTILINE_EXPORTS)
-    records = join_open_lines(lines)
-    rejected = (ex.rejected_files(records).withColumn("reason", F.lit("missing_columns"))
-                .unionByName(unclosed_files(lines).withColumn("reason", F.lit("unclosed_quote")), allowMissingColumns=True))
-    return _with_rejected_files(spark, "multiline_files_load", ex.load_exports(records), rejected)
+    return _with_rejected_files(spark, "multiline_files_load", ex.load_exports(join_open_lines(lines)), ex.rejected_files(lines))
 
 
 def export_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Files are read as lines by many tasks, however large a file is. Each file is bound by its own
 header, and decimal commas are repaired in the files that need it, by the rules of
-``stockplan.sources.exports``. A field cannot contain a line end.
+``stockplan.sources.exports``. Quoted fields may contain line ends, which become line feeds.
 
 * ``read_export_files``: the raw lines as ``file_name, line_no, line``;
 * ``read_sales_csv``: sale lines in the shape that ``load_sales`` takes;
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from stockplan.functions.quantity import lenient_qty
 from stockplan.sources.exports import REQUIRED_EXPORT_FIELDS, classified_lines, file_headers, split_fields, strip_cr
+from stockplan.sources.records import join_open_lines, unclosed_files
 from stockplan.sources.sales import MissingColumnsError
 
 # Header names of the monthly actuals file and the fields they carry.
@@ -46,28 +47,35 @@ def read_export_files(spark: SparkSession, path: str) -> DataFrame:
     return _file_lines(spark, path).drop("received_at")
 
 
-def read_sales_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Sales CSV files as raw sale lines (fields as text, codes as longs).
+def read_sales_csv(spark: SparkSession, path: str, text_codes: bool = False) -> DataFrame:
+    """Sales CSV files as raw sale lines: fields as text, codes as longs, or as they are with ``text_codes``.
 
-    Files lacking a required name are left out; ``exports.rejected_files`` lists them. If no file
-    has them all, ``MissingColumnsError`` names those required and those found in one of them.
+    Files that lack a required name or end inside a quoted field are left out;
+    ``exports.rejected_files`` lists them. If no file has all names, ``MissingColumnsError`` names
+    those required and those found in one of them.
     """
     lines = _file_lines(spark, path)
-    heads = file_headers(lines.drop("received_at"))
+    records = join_open_lines(lines)
+    heads = file_headers(records)
     if heads.where(F.size("missing") == 0).isEmpty():
         one = heads.orderBy("file_name").first()
         raise MissingColumnsError(REQUIRED_EXPORT_FIELDS, one["names"] if one else [])
     arrivals = lines.groupBy("file_name").agg(F.max("received_at").alias("received_at"))
-    fields = classified_lines(lines.drop("received_at")).where("defect is null or defect = 'short'")
+    fields = classified_lines(records).where("defect is null or defect = 'short'")
+    code = F.col("code") if text_codes else F.trim(F.col("code")).try_cast("long")
     return (fields.join(arrivals, "file_name")
             .select(F.col("file_name").alias("source_file"), "line_no", F.col("dt").alias("sale_date"),
-                    F.trim(F.col("code")).try_cast("long").alias("product_code"),
+                    code.alias("product_code"),
                     F.col("name").alias("product_name"), "unit", F.col("qty_text").alias("qty"), "received_at"))
 
 
 def read_actuals_csv(spark: SparkSession, path: str) -> DataFrame:
     """Monthly actuals CSV as ``year_month, product_code, product_name, qty`` (text codes, whole units)."""
-    lines = read_export_files(spark, path)
+    physical = read_export_files(spark, path)
+    broken = unclosed_files(physical).first()
+    if broken:
+        raise ValueError(f"{broken['file_name']} ends inside a quoted field")
+    lines = join_open_lines(physical)
     heads = file_headers(lines, tuple(ACTUALS_HEADER))
     bad = heads.where(F.size("missing") > 0).orderBy("file_name").first()
     if bad:

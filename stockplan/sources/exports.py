@@ -1,6 +1,8 @@
 """Parsing uploaded CSV export files stored one physical line per row.
 
-Input: ``file_name, line_no, line`` with line 1 the header. Per file:
+Input: ``file_name, line_no, line`` with line 1 the header. Files whose quoted
+fields contain line ends are first put together by ``stockplan.sources.records``.
+Per file:
 
 * the header names are trimmed of spaces and surrounding double quotes; a
   file lacking any required name (date, code, description, unit, quantity)
@@ -26,6 +28,7 @@ from pyspark.sql import functions as F
 
 from stockplan.functions.dates import parse_day_first
 from stockplan.functions.quantity import lenient_qty
+from stockplan.sources.records import join_open_lines, unclosed_files
 
 # Header names of an export file: date, code, description, unit, quantity.
 REQUIRED_EXPORT_FIELDS = ("DT_VENDA", "CD_PRODUTO", "DS_PRODUTO", "UND_MED", "QTD_SAIDA")
@@ -95,14 +98,17 @@ def header_report(lines: DataFrame) -> DataFrame:
 
 
 def rejected_files(lines: DataFrame) -> DataFrame:
-    """Files missing required names, with the names required, found and missing.
+    """Files that give no rows, with the names required, found and missing, and the ``reason``.
 
-    A file that ends inside a quoted field has no header report; it is listed by
-    ``stockplan.sources.records.unclosed_files``.
+    ``lines`` are physical lines. A file is rejected for ``missing_columns``, or for an
+    ``unclosed_quote`` if it ends inside a quoted field; then its names are not read.
     """
     required = F.array(*[F.lit(n) for n in REQUIRED_EXPORT_FIELDS])
-    return file_headers(lines).where(F.size("missing") > 0).select(
-        "file_name", required.alias("required"), F.col("names").alias("found"), "missing")
+    lacking = file_headers(join_open_lines(lines)).where(F.size("missing") > 0).select(
+        "file_name", required.alias("required"), F.col("names").alias("found"), "missing",
+        F.lit("missing_columns").alias("reason"))
+    unclosed = unclosed_files(lines).select("file_name", required.alias("required"), F.lit("unclosed_quote").alias("reason"))
+    return lacking.unionByName(unclosed, allowMissingColumns=True)
 
 
 def classified_lines(lines: DataFrame) -> DataFrame:

@@ -65,3 +65,22 @@ def test_lines_of_a_large_file_are_numbered_over_all_tasks(spark, scratch_dir):
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert len(rows) == 20_003
     assert all(r.line == "" or r.line.split()[1] == str(r.line_no) for r in rows)
+
+
+def test_fields_with_line_ends_in_a_file_of_many_tasks(spark, scratch_dir):
+    header = "DT_VENDA,CD_PRODUTO,DS_PRODUTO,UND_MED,QTD_SAIDA\n"
+    names = [f'ITEM {i}\n\n1/1/2024,{i},"X",UN,9{"y" * (i % 50)}' if i % 3 else f"ITEM {i}" for i in range(3000)]
+    _write(scratch_dir, "s.csv", header + "".join(f'05/01/2024,a{i:04d},"{n.replace(chr(34), chr(34) * 2)}",UN,{i}\n'
+                                                  for i, n in enumerate(names)))
+    _write(scratch_dir, "t.csv", header + '05/01/2024,b,"OPEN,UN,1\n')
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "30k")
+    try:
+        rows = read_sales_csv(spark, scratch_dir, text_codes=True).collect()
+        bad = ex.rejected_files(read_export_files(spark, scratch_dir)).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert {r.product_code: (r.product_name, r.qty) for r in rows} == {f"a{i:04d}": (n, str(i)) for i, n in enumerate(names)}
+    assert len(rows) == 3000
+    assert [(r.file_name[-5:], r.reason) for r in bad] == [("t.csv", "unclosed_quote")]
+    with pytest.raises(ValueError, match="t.csv ends inside"):
+        read_actuals_csv(spark, f"{scratch_dir}/t.csv")
