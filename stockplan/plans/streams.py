@@ -51,7 +51,7 @@ def run_upload_ingest(spark: SparkSession, data_dir: str, folder: str) -> DataFr
     """Stream ``export_lines`` into parsed lines, header report and quarantine."""
     uploads.start_upload_ingest(table_stream(spark, data_dir, EXPORT_LINES),
                                 f"{folder}/tables", f"{folder}/checkpoint").awaitTermination()
-    return uploads.ingested_lines(spark, f"{folder}/tables")
+    return uploads.publish(spark, f"{folder}/tables").lines
 
 
 def sales_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,74 +1,86 @@
 """Streaming ingestion of uploaded export files.
 
 Nothing marks a file's last line, and a late line can change how the others are read: it may be
-the header, or the first to show that decimal commas need repair. So the raw lines are kept, and
-a micro-batch parses every file that gained lines anew, from all its lines so far, with the rules
-of the batch export load. Each parse is a version of the file, named by its batch id; readers take
-the latest. A file's header report is written last, so a version counts only when it is whole, and
-a batch repeated after a failure writes the same version again, of which readers keep one copy.
+the header, or the first to show that decimal commas need repair. So a micro-batch only stores the raw
+lines that are new, by file, and looks up no other files than its own. ``publish`` then parses the files that
+gained lines since the last time, with the rules of the batch export load, and adds them to the tables
+as a new version. What is stored grows with the lines and with how often they are published, not
+with the number of batches, and a batch repeated after a failure adds nothing.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from stockplan.session import new_run_dir
 from stockplan.sources import exports as ex
+from stockplan.sources.sinks import write_and_reload
+from stockplan.sources.versioned_tables import VersionedTable
 
-# Raw lines are stored in so many groups of files, of which a batch reads only those it adds to.
-FILE_GROUPS = 32
-_RAW = "file_name string, line_no bigint, line string, file_group int"
+_RAW = "file_name string, line_no bigint, line string"
 
 
-def _parse(batch: DataFrame, batch_id: int, folder: str) -> None:
-    group = F.pmod(F.xxhash64("file_name"), F.lit(FILE_GROUPS)).cast("int")
-    (batch.select("file_name", "line_no", "line", group.alias("file_group")).hint("rebalance", "file_group")
-     .write.mode("append").partitionBy("file_group").parquet(f"{folder}/raw"))
-    gained = batch.select("file_name", group.alias("file_group")).distinct()
-    lines = (batch.sparkSession.read.schema(_RAW).parquet(f"{folder}/raw")
-             .join(gained, ["file_group", "file_name"], "left_semi")
-             .select("file_name", "line_no", "line").dropDuplicates(["file_name", "line_no"]).persist())
-    try:
-        for name, parse in (("lines", ex.load_exports), ("rejects", ex.line_rejects), ("headers", ex.header_report)):
-            parse(lines).withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(
-                f"{folder}/{name}")
-    finally:
-        lines.unpersist()
+class UploadTables(NamedTuple):
+    """Parsed lines, quarantined lines and the header report of all files."""
 
+    lines: DataFrame
+    rejects: DataFrame
+    headers: DataFrame
 
-def start_upload_ingest(stream: DataFrame, folder: str, checkpoint: str,
-                        available_now: bool = True) -> StreamingQuery:
-    """Start parsing a stream of landed export lines into ``folder/{lines,rejects,headers}``."""
-    writer = (stream.writeStream.option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda batch, batch_id: _parse(batch, batch_id, folder)))
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+
+def _raw_lines(spark: SparkSession, folder: str) -> DataFrame:
+    path = f"{folder}/raw"
+    spark.createDataFrame([], _RAW).write.mode("ignore").partitionBy("file_name").parquet(path)
+    return spark.read.schema(_RAW).parquet(path).select("file_name", "line_no", "line")
 
 
-def _latest(spark: SparkSession, folder: str, name: str, key: list[str]) -> DataFrame:
-    """The rows of each file's latest whole version, each once."""
-    versions = (spark.read.parquet(f"{folder}/headers").groupBy("file_name")
-                .agg(F.max("batch_id").alias("batch_id")))
-    return (spark.read.parquet(f"{folder}/{name}").join(versions, ["file_name", "batch_id"], "left_semi")
-            .dropDuplicates(key).drop("batch_id"))
+def _of_files(raw: DataFrame, names: DataFrame) -> DataFrame:
+    """The raw lines of the named files; folders of other files are not opened.
 
+    Spark skips folders by the other side of a join if it knows that side to be small and filtered. So
+    the names are stored first, and compared with the empty text, which all of them pass.
+    """
+    spark = raw.sparkSession
+    stored = write_and_reload(spark, names.select("file_name").distinct(), new_run_dir(spark, "upload_names"))
+    return raw.join(stored.where("file_name >= ''"), "file_name", "left_semi")
 
-def ingested_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Parsed lines, one row per (file_name, line_no)."""
-    return _latest(spark, folder, "lines", ["file_name", "line_no"])
 
+def add_new_lines(batch: DataFrame, folder: str) -> None:
+    """Store the lines of ``batch`` that are not stored yet."""
+    key = ["file_name", "line_no"]
+    known = _of_files(_raw_lines(batch.sparkSession, folder), batch).select(*key)
+    (batch.select(*key, "line").dropDuplicates(key).join(known, key, "left_anti").hint("rebalance", "file_name")
+     .write.mode("append").partitionBy("file_name").parquet(f"{folder}/raw"))
 
-def quarantined_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Lines that the load skips, pads or drops, one row per (file_name, line_no)."""
-    return _latest(spark, folder, "rejects", ["file_name", "line_no"])
+
+def start_upload_ingest(stream: DataFrame, folder: str, checkpoint: str,
+                        available_now: bool = True) -> StreamingQuery:
+    """Start storing the lines of a stream of landed export lines in ``folder``."""
+    writer = (stream.writeStream.option("checkpointLocation", checkpoint)
+              .foreachBatch(lambda batch, _: add_new_lines(batch, folder)))
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
 
 
-def file_reports(spark: SparkSession, folder: str) -> DataFrame:
-    """The header report, one row per file."""
-    return _latest(spark, folder, "headers", ["file_name"])
+def publish(spark: SparkSession, folder: str) -> UploadTables:
+    """Parse the files that gained lines since the last time and return the tables of all files."""
+    raw = _raw_lines(spark, folder)
+    # Lines are only ever added, so their number tells whether a file changed.
+    counts = raw.groupBy("file_name").agg(F.count("*").cast("string").alias("digest"))
+    found = {}
+    for name, parse in zip(UploadTables._fields, (ex.load_exports, ex.line_rejects, ex.header_report)):
+        table = VersionedTable(spark, f"{folder}/{name}", parse(raw).schema, key="file_name")
+        gained = write_and_reload(spark, table.changed(counts), new_run_dir(spark, "upload_names"))
+        if not gained.isEmpty():
+            table.add_version(parse(_of_files(raw, gained)), gained)
+        found[name] = table.current().drop("version")
+    return UploadTables(**found)
 
 
-def rejected_files(spark: SparkSession, folder: str) -> DataFrame:
+def rejected_files(tables: UploadTables) -> DataFrame:
     """Header report rows of files missing required names."""
-    return file_reports(spark, folder).where(F.col("status") != "ok")
+    return tables.headers.where(F.col("status") != "ok")

@@ -1,5 +1,7 @@
 """Streaming ingestion: order, division into arrivals and restarts do not change the final tables."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -77,14 +79,45 @@ def test_files_split_over_uploads_equal_the_batch_load(spark, tiny, scratch_dir)
     for _ in range(2):
         stream = read_parquet_stream(spark, f"{landing}/*", lines.schema, max_files_per_trigger=1)
         uploads.start_upload_ingest(stream, folder, f"{scratch_dir}/ckpt").awaitTermination()
-    # The last version again, as a batch repeated after a failure would write it.
-    uploads._parse(lines.where("line_no = 1"), 2, folder)
-    assert_same_rows(uploads.ingested_lines(spark, folder).toPandas(), ex.load_exports(lines).toPandas())
-    assert_same_rows(uploads.quarantined_lines(spark, folder).toPandas(), ex.line_rejects(lines).toPandas())
-    assert_same_rows(uploads.file_reports(spark, folder).drop("missing", "duplicated").toPandas(),
+    # The last lines again, as a batch repeated after a failure would bring them.
+    uploads.add_new_lines(lines.where("line_no = 1"), folder)
+    tables = uploads.publish(spark, folder)
+    assert_same_rows(tables.lines.toPandas(), ex.load_exports(lines).toPandas())
+    assert_same_rows(tables.rejects.toPandas(), ex.line_rejects(lines).toPandas())
+    assert_same_rows(tables.headers.drop("missing", "duplicated").toPandas(),
                      ex.header_report(lines).drop("missing", "duplicated").toPandas())
 
 
+def _parquet_files(folder):
+    return {str(path) for path in Path(folder).rglob("*.parquet")}
+
+
+def test_an_upload_reads_and_parses_only_its_own_files(spark, tiny, scratch_dir):
+    lines = spark.read.parquet(f"{tiny}/export_lines.parquet").persist()
+    names = sorted(r[0] for r in lines.select("file_name").distinct().collect())
+    folder, late = f"{scratch_dir}/tables", F.col("file_name") == names[0]
+    uploads.add_new_lines(lines.where(~late | (F.col("line_no") < 50)), folder)
+    uploads.publish(spark, folder)
+
+    # Deliberately damaged for the test: a lookup that read another file's lines would fail.
+    other = next(path for path in _parquet_files(f"{folder}/raw") if f"file_name={names[1]}" in path)
+    whole = Path(other).read_bytes()
+    checksum = Path(other).with_name(f".{Path(other).name}.crc")
+    checksum.unlink()
+    Path(other).write_bytes(b"x" * len(whole))
+    uploads.add_new_lines(lines.where(late), folder)
+    Path(other).write_bytes(whole)
+
+    before = _parquet_files(folder)
+    tables = uploads.publish(spark, folder)
+    parsed = spark.read.parquet(*(path for path in _parquet_files(folder) - before if "/lines/rows/" in path))
+    assert {r[0] for r in parsed.select("file_name").distinct().collect()} == {names[0]}
+    assert_same_rows(tables.lines.toPandas(), ex.load_exports(lines).toPandas())
+    before = _parquet_files(folder)
+    uploads.publish(spark, folder)
+    assert _parquet_files(folder) == before
+
+
 def test_registered_streams_resume_in_the_configured_folder(spark, tiny, scratch_dir):
     spark.conf.set(streams.STREAMING_DIR_CONF, scratch_dir)
     try:
