@@ -10,6 +10,8 @@ MONTHLY_DEMAND = "monthly_demand"
 PLAN_SETTINGS = "plan_settings"
 CODED_SALES = "coded_sales"
 MULTILINE_EXPORTS = "multiline_exports"
+WEEKLY_DEMAND = "weekly_demand"
+STOCK_COUNTS = "stock_counts"
 
 
 def table_path(data_dir: str, name: str) -> str:

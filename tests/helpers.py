@@ -7,7 +7,7 @@ import math
 import duckdb
 import pandas as pd
 
-TABLES = ("sale_history", "monthly_demand", "plan_settings", "export_lines")
+TABLES = ("sale_history", "monthly_demand", "plan_settings", "export_lines", "weekly_demand", "stock_counts")
 
 
 def duck(data_dir: str, sql: str) -> pd.DataFrame:
