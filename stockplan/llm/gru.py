@@ -19,9 +19,31 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-x))
 
 
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(axis=-1, keepdims=True)
-    return x - np.log(np.exp(x).sum(axis=-1, keepdims=True))
+def _sigmoid_in_place(x: np.ndarray) -> None:
+    np.negative(x, out=x)
+    np.exp(x, out=x)
+    x += 1
+    np.reciprocal(x, out=x)
+
+
+def _softmax_errors(x: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, float]:
+    """Turn rows of scores into probabilities less 1 at the chosen places; also the summed loss of these."""
+    rows, ones = np.arange(len(x)), np.ones(x.shape[1], x.dtype)
+    x -= x.max(axis=1, keepdims=True)
+    right = x[rows, chosen]
+    np.exp(x, out=x)
+    total = x @ ones
+    x /= total[:, None]
+    x[rows, chosen] -= 1
+    return x, float(np.log(total).sum() - right.sum())
+
+
+def _chosen_logs(x: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """Log-probabilities of the chosen places in rows of scores, which are used up."""
+    x -= x.max(axis=1, keepdims=True)
+    right = x[np.arange(len(x)), chosen]
+    np.exp(x, out=x)
+    return right - np.log(x @ np.ones(x.shape[1], x.dtype))
 
 
 class RecurrentModel:
@@ -53,16 +75,26 @@ class RecurrentModel:
 
     def log_probabilities(self, states: np.ndarray, classes: np.ndarray, places: np.ndarray) -> np.ndarray:
         """Natural logarithms for rows of states and the tokens that follow them."""
-        w, rows = self.weights, np.arange(len(states))
-        result = _log_softmax(states @ w["class"] + w["class_bias"])[rows, classes]
-        order = np.argsort(classes, kind="stable")
-        cuts = np.searchsorted(classes[order], np.arange(len(w["place"]) + 1))
-        for c in np.flatnonzero(np.diff(cuts)):
-            some = order[cuts[c]:cuts[c + 1]]
-            inside = _log_softmax(states[some] @ w["place"][c] + w["place_bias"][c])
-            result[some] += inside[np.arange(len(some)), places[some]]
+        w, order = self.weights, np.argsort(classes, kind="stable")
+        flat, cls = states[order], classes[order]
+        logs = _chosen_logs(flat @ w["class"] + w["class_bias"], cls)
+        placed, _ = self._place_scores(flat, cls)
+        logs[:len(placed)] += _chosen_logs(placed, places[order[:len(placed)]])
+        result = np.empty_like(logs)
+        result[order] = logs
         return result
 
+    def _place_scores(self, flat: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, list[tuple[int, slice]]]:
+        """Scores of the places for states in ascending order of their classes, and the slice of each class."""
+        w = self.weights
+        cuts = np.searchsorted(classes, np.arange(len(w["place"]) + 1))
+        parts = [(c, slice(cuts[c], cuts[c + 1])) for c in np.flatnonzero(np.diff(cuts))]
+        placed = np.empty((cuts[-1], w["place"].shape[2]), flat.dtype)
+        for c, part in parts:
+            np.matmul(flat[part], w["place"][c], out=placed[part])
+            placed[part] += w["place_bias"][c]
+        return placed, parts
+
     def score(self, texts: list[tuple[np.ndarray, np.ndarray, np.ndarray]], batch: int = 256) -> np.ndarray:
         """Log-probability of each text, given as (inputs, classes, places) of its tokens.
 
@@ -97,51 +129,75 @@ class RecurrentModel:
                 totals[some] += sums
         return totals
 
+    def _read(self, inputs: np.ndarray, state: np.ndarray) -> dict[str, np.ndarray]:
+        """All states of one window (time, text) with the gates that led to them."""
+        w, (steps, live) = self.weights, inputs.shape
+        given = w["input"][inputs]
+        states = np.empty((steps + 1, live, STATE), given.dtype)
+        gates, own = np.empty((steps, live, 2 * STATE), given.dtype), np.empty((steps, live, 3 * STATE), given.dtype)
+        new = np.empty((steps, live, STATE), given.dtype)
+        states[0] = state
+        for t in range(steps):
+            np.matmul(states[t], w["state"], out=own[t])
+            np.add(given[t, :, :2 * STATE], own[t, :, :2 * STATE], out=gates[t])
+            _sigmoid_in_place(gates[t])
+            np.multiply(gates[t, :, STATE:], own[t, :, 2 * STATE:], out=new[t])
+            new[t] += given[t, :, 2 * STATE:]
+            np.tanh(new[t], out=new[t])
+            np.subtract(states[t], new[t], out=states[t + 1])
+            states[t + 1] *= gates[t, :, :STATE]
+            states[t + 1] += new[t]
+        return {"states": states, "keep": gates[:, :, :STATE], "reset": gates[:, :, STATE:], "new": new,
+                "own": own[:, :, 2 * STATE:]}
+
     def gradients(self, inputs: np.ndarray, classes: np.ndarray, places: np.ndarray,
                   state: np.ndarray) -> tuple[float, dict[str, np.ndarray], np.ndarray]:
         """Loss per token of one window (time, text), its gradients, and the state it ends with.
 
         The gradient stops at the window's start (truncated backpropagation through time).
         """
-        w, steps, n = self.weights, len(inputs), inputs.size
-        kept, states = [], []
-        for tokens in inputs:
-            state, memory = self.step(tokens, state)
-            kept.append(memory)
-            states.append(state)
-        flat, cls, plc = np.concatenate(states), classes.ravel(), places.ravel()
-        grads = {k: np.zeros_like(v) for k, v in w.items()}
-        logs = _log_softmax(flat @ w["class"] + w["class_bias"])
-        loss = -logs[np.arange(n), cls].sum()
-        error = np.exp(logs)
-        error[np.arange(n), cls] -= 1
-        grads["class"], grads["class_bias"] = flat.T @ error, error.sum(axis=0)
+        w, (steps, live), n = self.weights, inputs.shape, inputs.size
+        seen = self._read(inputs, state)
+        # Tokens in the order of their classes, so that each class has a slice of every array.
+        cls = classes.ravel()
+        order = np.argsort(cls, kind="stable")
+        flat, cls = seen["states"][1:].reshape(n, STATE)[order], cls[order]
+        error, loss = _softmax_errors(flat @ w["class"] + w["class_bias"], cls)
+        grads = {"class": flat.T @ error, "class_bias": np.ones(n, error.dtype) @ error,
+                 "place": np.zeros_like(w["place"]), "place_bias": np.zeros_like(w["place_bias"])}
         back = error @ w["class"].T
-        for c in np.unique(cls[cls < len(w["place"])]):
-            some = np.flatnonzero(cls == c)
-            logs = _log_softmax(flat[some] @ w["place"][c] + w["place_bias"][c])
-            loss -= logs[np.arange(len(some)), plc[some]].sum()
-            error = np.exp(logs)
-            error[np.arange(len(some)), plc[some]] -= 1
-            grads["place"][c], grads["place_bias"][c] = flat[some].T @ error, error.sum(axis=0)
-            back[some] += error @ w["place"][c].T
-        back, later, given, own_error = back.reshape(steps, -1, STATE), 0, [], []
+        placed, parts = self._place_scores(flat, cls)
+        error, more = _softmax_errors(placed, places.ravel()[order[:len(placed)]])
+        for c, part in parts:
+            grads["place"][c], grads["place_bias"][c] = flat[part].T @ error[part], error[part].sum(axis=0)
+            back[part] += error[part] @ w["place"][c].T
+        unsorted = np.empty_like(back)
+        unsorted[order] = back
+        back = unsorted.reshape(steps, live, STATE)
+
+        # What a change of the state after a step means for its gates, but for that change itself.
+        keep, reset, new, own, before = seen["keep"], seen["reset"], seen["new"], seen["own"], seen["states"][:-1]
+        to_new = (1 - keep) * (1 - new * new)
+        to_keep, to_reset = (before - new) * keep * (1 - keep), own * reset * (1 - reset)
+        given = np.empty((steps, live, 3 * STATE), back.dtype)
+        own_error, later, turned = np.empty_like(given), np.zeros_like(back[0]), np.ascontiguousarray(w["state"].T)
         for t in range(steps - 1, -1, -1):
-            tokens, before, keep, reset, new, own = kept[t]
-            later = later + back[t]
-            d_new = later * (1 - keep) * (1 - new**2)
-            d_keep = later * (before - new) * keep * (1 - keep)
-            d_reset = d_new * own * reset * (1 - reset)
-            given.append(np.hstack([d_keep, d_reset, d_new]))
-            own_error.append(np.hstack([d_keep, d_reset, d_new * reset]))
-            later = later * keep + own_error[-1] @ w["state"].T
-        grads["state"] = np.concatenate([k[1] for k in kept]).T @ np.concatenate(own_error[::-1])
+            later += back[t]
+            d_new = np.multiply(later, to_new[t], out=given[t, :, 2 * STATE:])
+            np.multiply(later, to_keep[t], out=own_error[t, :, :STATE])
+            np.multiply(d_new, to_reset[t], out=own_error[t, :, STATE:2 * STATE])
+            np.multiply(d_new, reset[t], out=own_error[t, :, 2 * STATE:])
+            later *= keep[t]
+            later += own_error[t] @ turned
+        given[:, :, :2 * STATE] = own_error[:, :, :2 * STATE]
+        grads["state"] = before.reshape(n, STATE).T @ own_error.reshape(n, 3 * STATE)
         # Rows of equal tokens are brought together and summed at once.
         read = inputs.ravel()
         order = np.argsort(read, kind="stable")
         firsts = np.flatnonzero(np.diff(read[order], prepend=-1))
-        grads["input"][read[order][firsts]] = np.add.reduceat(np.concatenate(given[::-1])[order], firsts)
-        return loss / n, {k: g / n for k, g in grads.items()}, state
+        grads["input"] = np.zeros_like(w["input"])
+        grads["input"][read[order][firsts]] = np.add.reduceat(given.reshape(n, 3 * STATE)[order], firsts)
+        return (loss + more) / n, {k: g / n for k, g in grads.items()}, seen["states"][-1]
 
     def train(self, inputs: np.ndarray, classes: np.ndarray, places: np.ndarray, streams: int | None = None,
               rate: float = 0.05) -> list[float]:
@@ -159,9 +215,11 @@ class RecurrentModel:
             read = np.where(at > starts[:live], inputs[at - 1], 0).astype(np.int64)
             loss, grads, state = self.gradients(read, classes[at].astype(np.int64), places[at].astype(np.int64), state[:live])
             losses.append(float(loss))
+            used = np.flatnonzero(np.bincount(read.ravel()))  # other inputs do not move
             for name, gradient in grads.items():
-                self.moved[name] += gradient**2
-                self.weights[name] -= (rate * gradient / np.sqrt(self.moved[name])).astype(np.float32)
+                rows = used if name == "input" else slice(None)
+                self.moved[name][rows] += gradient[rows] ** 2
+                self.weights[name][rows] -= np.float32(rate) * gradient[rows] / np.sqrt(self.moved[name][rows])
         return losses
 
     def learned(self) -> np.ndarray:

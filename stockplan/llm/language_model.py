@@ -27,7 +27,6 @@ BLOCK_BYTES = 16 << 20
 WORDS_IN_MEMORY = 300_000
 # Frequent words with weights of their own: classes of neighbouring frequency and places in each.
 CLASSES, PLACES = 32, 48
-SIZE_CLASSES = 40
 PASSES = 2
 # Numbers of a trained model that are averaged together.
 SLICE = 8192
@@ -77,7 +76,7 @@ class Vocabulary:
         self.order = np.argsort(keys)
         self.keys = keys[self.order]
         # Natural logarithm of a class's smoothed count, by the number of binary digits of a word's count.
-        self.class_log = np.zeros(SIZE_CLASSES)
+        self.class_log = np.zeros(max([1, *sizes]) + 1)
         for size, (words, n) in sizes.items():
             if words:  # else all are frequent words
                 self.class_log[size] = np.log(n + SMOOTHING * words)
@@ -86,7 +85,7 @@ class Vocabulary:
         counts = np.zeros(CLASSES * PLACES)
         counts[:len(frequent)] = [n for _, n in frequent]
         shaped = counts.reshape(CLASSES, PLACES) + SMOOTHING
-        rest = np.array([sizes.get(i, (0, 0))[1] + 1.0 for i in range(SIZE_CLASSES)])
+        rest = np.array([sizes.get(i, (0, 0))[1] + 1.0 for i in range(len(self.class_log))])
         rest[0] = rest[1]  # new words are about as common as words that occur once
         shares = np.concatenate([shaped.sum(axis=1), rest])
         self.class_share = shares / shares.sum()
@@ -94,11 +93,11 @@ class Vocabulary:
 
     @property
     def inputs(self) -> int:
-        return 1 + CLASSES * PLACES + SIZE_CLASSES
+        return 1 + CLASSES * PLACES + len(self.class_log)
 
     def locate(self, words: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Input and natural log of the known share in the class, for each word."""
-        size = np.ceil(np.log2(counts + 1)).astype(np.int64)  # binary digits of the count
+        size = np.searchsorted(2 ** np.arange(63), counts, "right")  # binary digits of the count
         known = np.log(counts + SMOOTHING) - self.class_log[size]
         token = 1 + CLASSES * PLACES + size
         if len(self.keys):
@@ -118,7 +117,7 @@ def in_classes(packed: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def build_vocabulary(counts: DataFrame) -> Vocabulary:
     """A vocabulary from the counts; at most ``CLASSES * PLACES`` words reach Spark's driver."""
     frequent = counts.orderBy(F.desc("n"), "word").limit(CLASSES * PLACES).collect()
-    size = F.ceil(F.log2(F.col("n") + 1)).cast("int")
+    size = F.length(F.bin("n"))
     sizes = {r.size: [r.words, r.n] for r in counts.groupBy(size.alias("size"))
              .agg(F.count("*").alias("words"), F.sum("n").alias("n")).collect()}
     total, distinct = sum(n for _, n in sizes.values()), sum(w for w, _ in sizes.values())

@@ -98,3 +98,11 @@ def test_training_uses_each_token_once(monkeypatch):
         tokens = [rng.integers(0, m, n) for m in (9, 5, 4)]
         model.train(*tokens)
         assert sorted(seen) == sorted(tokens[1] * 4 + tokens[2])
+
+
+def test_words_of_any_frequency_have_a_class():
+    most = 2**62
+    vocabulary = lm.Vocabulary([], {1: (5, 5), 63: (1, most)}, most + 5, 6)
+    token, known = vocabulary.locate(np.array([7, 8, 9]), np.array([most, 1, 0]))
+    assert len(set(token)) == 3 and token.max() < vocabulary.inputs == 1 + lm.CLASSES * lm.PLACES + 64
+    assert math.isclose(known[0], 0, abs_tol=1e-9) and math.isclose(math.exp(known[1]), 1.1 / 5.5)
