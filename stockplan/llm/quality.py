@@ -59,8 +59,13 @@ class QualityModel:
 
 
 def train(texts: list[bytes], labels: list[int], passes: int = 8, rate: float = 0.02, seed: int = 11) -> QualityModel:
-    """Fit all layers by gradient steps on one text at a time, each weight with its own step size."""
+    """Fit all layers by gradient steps on one text at a time, each weight with its own step size.
+
+    Without any text the model scores every text 0.5, which still counts as good.
+    """
     model, rng = QualityModel(seed), np.random.default_rng(seed)
+    if not texts:
+        model.output[:] = 0
     names = ("filters", "hidden", "hidden_bias", "output", "output_bias")
     moved = {n: np.full_like(getattr(model, n), 1e-3) for n in names}
     places, each = np.arange(CHUNK)[:, None], np.arange(FILTERS)[None, :]
@@ -102,7 +107,8 @@ def score_quality(docs: DataFrame, labels: DataFrame, held_out: Column, rows: in
     """``doc_id, held_out, score, predicted`` for every document.
 
     ``score`` is the probability of good quality and ``predicted`` is 1 from one half. A null or
-    empty text is scored as a chunk of zeros.
+    empty text is scored as a chunk of zeros, and repeated rows are scored alike. Without labels
+    every score is one half. Memory follows the longest text, at about 34 bytes a byte.
     """
     model = fit_quality(docs, labels, held_out, rows)
     scored = map_texts(docs, lambda: lambda texts: {"score": model.scores(utf8(texts))}, {"score": "double"})

@@ -1,7 +1,9 @@
 """Toxicity and quality models on held-out texts that the tests make up."""
 
+import math
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -50,3 +52,25 @@ def test_misspelt_insults_share_subwords(spark):
     texts = [_sentence(rng, ["dimwitted"] if i % 2 else []).encode() for i in range(400)]
     model = toxicity.train(texts, [i % 2 for i in range(400)])
     assert model.scores(["people walk home dimwiitted fields"])[0] > model.scores(["people walk home river fields"])[0]
+
+
+def test_quality_scores_equal_a_plain_loop_over_chunks():
+    rng = np.random.default_rng(3)
+    texts = [rng.bytes(n) for n in (0, 1, 6, 7, 12, 13, 18, 19, 400)]
+    model = quality.train(texts, [0, 1] * 4 + [1], passes=1)
+    for text, score in zip(texts, model.scores(texts)):
+        best = [-math.inf] * quality.FILTERS
+        for start in [s for s in range(0, len(text), quality.STEP) if s + quality.STEP < len(text)] or [0]:
+            chunk = text[start:start + quality.CHUNK].ljust(quality.CHUNK, b"\0")
+            for f in range(quality.FILTERS):
+                best[f] = max(best[f], sum(float(model.filters[place][byte][f]) for place, byte in enumerate(chunk)))
+        hidden = [math.tanh(sum(math.tanh(b / 4) * float(w) for b, w in zip(best, model.hidden[:, h])) + float(model.hidden_bias[h]))
+                  for h in range(quality.HIDDEN)]
+        logit = sum(v * float(w) for v, w in zip(hidden, model.output)) + float(model.output_bias)
+        assert math.isclose(score, 1 / (1 + math.exp(-logit)), abs_tol=1e-5)
+
+
+def test_without_labels_every_document_is_kept(spark):
+    docs, labels = _tables(spark, _noise, 20)
+    assert quality.keep_good(docs, labels.limit(0), F.lit(False)).count() == 22
+    assert {r["score"] for r in quality.score_quality(docs, labels.limit(0), F.lit(False)).collect()} == {0.5}

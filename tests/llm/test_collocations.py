@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from stockplan.llm import collocations
+from stockplan.llm import collocations, queries
 from stockplan.llm.collocations import Sizes, find_collocations, phrase_counts
 from stockplan.llm.count_transducer import CountTransducer, Windows, sorted_ids, union
 
@@ -62,6 +62,12 @@ def test_equals_plain_counting(spark, sizes):
     assert sorted(found) == sorted(plain_collocations(rows, 25))
 
 
+def test_stored_documents_equal_plain_counting(spark, tiny):
+    rows = [tuple(r) for r in spark.read.parquet(f"{tiny}/documents.parquet").select("lang", "text").collect()]
+    found = [tuple(row) for row in queries.phrase_collocations(spark, tiny).collect()]
+    assert found and sorted(found) == sorted(plain_collocations(rows, 2000))
+
+
 def test_no_rows(spark):
     assert find_collocations(spark.createDataFrame([], DOCS)).isEmpty()
     assert find_collocations(spark.createDataFrame([("en", None), (None, "one two")], DOCS)).isEmpty()

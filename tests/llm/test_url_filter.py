@@ -4,6 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from stockplan.llm import queries
 from stockplan.llm.url_filter import (ALLOW, BLOCK, Rule, host_and_path, judge_pages, lexical_features, model_verdicts,
                                       train_url_model)
 
@@ -11,13 +12,13 @@ RULES = [Rule(ALLOW, "org", "/"), Rule(BLOCK, "example.org", "/es/"), Rule(BLOCK
 PAGES = "page_id bigint, url string"
 
 
-def plain_verdict(url):
+def plain_verdict(url, rules=RULES):
     """Host, path and longest rule of a URL, by plain string operations."""
     rest = (url or "").partition("://")[2]
     cut = min([rest.find(c) for c in "/?#" if c in rest], default=len(rest))
     host = "".join(c.lower() if c.isascii() else c for c in rest[:cut])
     path = rest[cut:].split("?")[0].split("#")[0]
-    fits = [r for r in RULES if (host == r.host or host.endswith("." + r.host)) and path.startswith(r.path)]
+    fits = [r for r in rules if (host == r.host or host.endswith("." + r.host)) and path.startswith(r.path)]
     best = max(fits, key=lambda r: len(r.name), default=None)
     return host, path, best and best.name, best and best.verdict
 
@@ -36,6 +37,15 @@ def test_rules_equal_plain_version(spark):
         assert row["verdict"] in ((verdict,) if verdict else (ALLOW, BLOCK))
 
 
+def test_stored_pages_follow_the_crawl_rules(spark, tiny):
+    urls = {r["page_id"]: r["url"] for r in spark.read.parquet(f"{tiny}/pages.parquet").collect()}
+    found = queries.url_verdicts(spark, tiny).collect()
+    assert len(found) == len(urls)
+    for row in found:
+        host, path, rule, verdict = plain_verdict(urls[row["page_id"]], queries.CRAWL_RULES)
+        assert (row["host"], row["path"], row["rule"]) == (host, path, rule) and row["verdict"] in (verdict or (ALLOW, BLOCK))
+
+
 def test_without_known_verdicts(spark):
     assert judge_pages(spark.createDataFrame([], PAGES), RULES).isEmpty()
     unknown = spark.createDataFrame([(1, "http://x.net/a"), (2, None)], PAGES)
