@@ -71,7 +71,8 @@ def feature_scaling_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def linear_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least-squares intercept and coefficients per product on standardised features."""
-    split = md.holdout_split(_features(spark, data_dir))
+    # Both the scales and the moments read the features.
+    split = md.holdout_split(materialize(_features(spark, data_dir)))
     return md.linear_fit(split, md.scaling_stats(split))
 
 
@@ -112,7 +113,7 @@ def forecast_horizon_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def linear_forecast_2025(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily 2025 forecast from each product's linear model alone."""
-    return ModelRun(_features(spark, data_dir)).linear_forecast
+    return _year_run(spark, data_dir).linear_forecast
 
 
 def forest_forecast_2025(spark: SparkSession, data_dir: str) -> DataFrame:

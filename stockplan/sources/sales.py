@@ -57,6 +57,17 @@ def require_columns(df: DataFrame, required=REQUIRED_SALE_FIELDS) -> DataFrame:
     return df
 
 
+def numbered_codes(raw: DataFrame) -> DataFrame:
+    """Sale lines with text codes as they are if any code is not a whole number, else with codes as longs.
+
+    Reads only the codes, and stops at the first that is no number.
+    """
+    code = F.trim("product_code").try_cast("long")
+    if raw.where(code.isNull() & (F.trim("product_code") != "")).isEmpty():
+        return raw.withColumn("product_code", code)
+    return raw
+
+
 def parse_sale_lines(raw: DataFrame, strict: bool = False) -> DataFrame:
     """Type every raw line: ``day`` (NULL when invalid), ``product_id`` and whole-unit ``qty``.
 

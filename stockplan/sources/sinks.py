@@ -31,11 +31,3 @@ def write_and_reload(spark: SparkSession, df: DataFrame, path: str,
     """
     write_table(df, path, partition_by=partition_by)
     return spark.read.schema(df.schema).parquet(path).select(*df.columns)
-
-
-def write_tables(tables: dict[str, DataFrame], folder: str, fmt: str = "parquet",
-                 partition_by: dict[str, list[str]] | None = None) -> dict[str, str]:
-    """Write each named table to ``folder/<name>``; return name -> path."""
-    partition_by = partition_by or {}
-    return {name: write_table(df, f"{folder.rstrip('/')}/{name}", fmt, partition_by.get(name))
-            for name, df in tables.items()}
