@@ -2,7 +2,7 @@
 
 Each constant is a single SELECT over the stored tables registered as views
 under their own names (``sale_history``, ``monthly_demand``, ``export_lines``,
-``plan_settings``). They restate the rules independently of the DataFrame
+``plan_settings`` and others). They restate the rules independently of the DataFrame
 code and are compared with it in the tests. Queries whose output is learned
 (models, forecasts) or approximate have no entry.
 """
@@ -457,6 +457,46 @@ SELECT file_name, line_no, coalesce(defect, 'bad_date') AS reason, raw_line AS l
 FROM bound
 WHERE defect IS NOT NULL OR ({_DAY}) IS NULL"""
 
+TRIM_BOUNDS_HISTORY_SQL = f"""WITH {_PARSED},
+months AS (
+  SELECT CAST(date_trunc('month', received_at) AS DATE) AS month_start, count(*) AS new_lines FROM dated GROUP BY 1),
+so_far AS (SELECT m.month_start, m.new_lines, d.qty FROM months m JOIN dated d ON date_trunc('month', d.received_at) <= m.month_start),
+moved AS (
+  SELECT month_start, quantile_cont(qty, 0.05) AS lower_bound, quantile_cont(qty, 0.95) AS upper_bound FROM so_far GROUP BY 1)
+SELECT month_start, new_lines, lower_bound, upper_bound, count(*) AS lines_in,
+       count(*) FILTER (WHERE qty BETWEEN lower_bound AND upper_bound) AS lines_kept,
+       count(*) FILTER (WHERE qty NOT BETWEEN lower_bound AND upper_bound) AS lines_removed
+FROM so_far JOIN moved USING (month_start) GROUP BY ALL"""
+
+STOCK_POLICY_COVERAGE_SQL = f"""WITH plans AS (
+  SELECT 'markup' AS policy, * FROM ({MONTHLY_MARKUP_PLAN_SQL})
+  UNION ALL BY NAME SELECT 'safety' AS policy, * FROM ({MONTHLY_SAFETY_PLAN_SQL})),
+demand AS (SELECT month_start, product_id, sum(actual_qty) AS demand FROM ({MONTHLY_ACTUALS_TOTALS_SQL}) GROUP BY ALL),
+levels AS (
+  SELECT policy, unnest(['min', 'ideal', 'max']) AS level, unnest([stock_min, stock_ideal, stock_max]) AS stock, demand
+  FROM plans p JOIN demand d ON d.month_start = p.period_start AND d.product_id = p.product_id)
+SELECT policy, level, count(*) AS n_compared, count(*) FILTER (WHERE stock >= demand) AS n_covered,
+       CAST(sum(greatest(demand - stock, 0)) AS BIGINT) AS shortfall_qty,
+       CAST(sum(greatest(stock - demand, 0)) AS BIGINT) AS excess_qty
+FROM levels GROUP BY ALL"""
+
+# Parts of jobs whose other columns are learned: units sold per month of 2024, the stock counted
+# before 2025, and actual demand per week.
+UNITS_SOLD_2024_SQL = f"""WITH {_PARSED}
+SELECT CAST(date_trunc('month', day) AS DATE) AS month_start, product_id, CAST(sum(qty) AS BIGINT) AS actual_qty
+FROM dated WHERE year(day) = 2024 AND product_id IS NOT NULL AND product_name IS NOT NULL AND unit IS NOT NULL
+GROUP BY ALL"""
+
+COUNTED_STOCK_SQL = """SELECT product_id, CAST(sum(qty) AS BIGINT) AS counted_qty
+FROM (SELECT product_code AS product_id, place, arg_max(qty, counted_at) AS qty FROM stock_counts
+      WHERE counted_at < TIMESTAMP '2025-01-01' AND qty IS NOT NULL GROUP BY ALL)
+GROUP BY ALL"""
+
+WEEKLY_ACTUALS_SQL = """SELECT CAST(date_trunc('week', week_of) AS DATE) AS week_start,
+       TRY_CAST(product_code AS BIGINT) AS product_id, product_name AS actual_name,
+       CAST(coalesce(sum(qty), 0) AS BIGINT) AS actual_qty
+FROM weekly_demand WHERE product_name IS NOT NULL GROUP BY ALL"""
+
 ORACLE_SQL = {
     "sales_history_load": SALES_HISTORY_LOAD_SQL,
     "quantity_rounding": QUANTITY_ROUNDING_SQL,
@@ -491,6 +531,8 @@ ORACLE_SQL = {
     "top_products_by_demand": TOP_PRODUCTS_BY_DEMAND_SQL,
     "top_product_series": TOP_PRODUCT_SERIES_SQL,
     "top_products_by_bias": TOP_PRODUCTS_BY_BIAS_SQL,
+    "trim_bounds_history": TRIM_BOUNDS_HISTORY_SQL,
+    "stock_policy_coverage": STOCK_POLICY_COVERAGE_SQL,
     "stock_shortfall_months": STOCK_SHORTFALL_MONTHS_SQL,
     "unmatched_forecast_actuals": UNMATCHED_FORECAST_ACTUALS_SQL,
     "stand_in_compare_run": FORECAST_ACTUALS_COMPARISON_SQL,

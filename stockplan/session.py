@@ -2,8 +2,7 @@
 
 Long lineages are cut with ``DataFrame.checkpoint()`` or by writing a table
 into the shared folder that the cluster names in ``spark.checkpoint.dir``.
-The helpers here only read that setting; they set a folder of their own only
-when a caller (such as a test) passes one explicitly and none is configured.
+The helpers here only read that setting.
 """
 
 from __future__ import annotations

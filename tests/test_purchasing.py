@@ -6,28 +6,11 @@ import random
 from stockplan.operators import evaluation as ev
 from stockplan.operators.purchasing import counted_stock, purchase_plan
 from stockplan.plans import reporting
+from stockplan.plans.sql import COUNTED_STOCK_SQL, WEEKLY_ACTUALS_SQL
 from tests.helpers import assert_same_rows, duck
 
 FORECAST = "product_id bigint, day date, product_name string, unit string, forecast_qty bigint"
 
-COUNTED = """
-SELECT product_id, CAST(sum(qty) AS BIGINT) AS counted_qty
-FROM (SELECT product_code AS product_id, place, arg_max(qty, counted_at) AS qty FROM stock_counts
-      WHERE counted_at < TIMESTAMP '2025-01-01' AND qty IS NOT NULL GROUP BY ALL)
-GROUP BY ALL
-"""
-
-WEEKS = """
-WITH actual AS (
-    SELECT CAST(date_trunc('week', week_of) AS DATE) AS week_start, TRY_CAST(product_code AS BIGINT) AS product_id,
-           product_name AS actual_name, CAST(coalesce(sum(qty), 0) AS BIGINT) AS actual_qty
-    FROM weekly_demand WHERE product_name IS NOT NULL GROUP BY ALL)
-SELECT week_start, product_id, 'x' AS product_name, 'UN' AS unit, actual_name, 7 AS forecast_days, 14 AS forecast_qty, actual_qty,
-       CASE WHEN actual_qty = 0 THEN 100.0 ELSE round_even((14 - actual_qty) / actual_qty * 100.0, 2) END AS pct_error,
-       14 - actual_qty AS diff_forecast
-FROM actual WHERE product_id IN (SELECT min(product_id) FROM actual) AND week_start BETWEEN '2025-01-06' AND '2025-06-29'
-"""
-
 
 def daily(product_id, start, n, qty):
     return [(product_id, start + dt.timedelta(d), "x", "UN", qty(d)) for d in range(n)]
@@ -36,7 +19,7 @@ def daily(product_id, start, n, qty):
 def test_counted_stock_equals_sql(spark, sf001, odd):
     for data_dir in (sf001, odd):
         found = counted_stock(spark.read.parquet(f"{data_dir}/stock_counts.parquet"), dt.date(2025, 1, 1))
-        assert_same_rows(found.toPandas(), duck(data_dir, COUNTED))
+        assert_same_rows(found.toPandas(), duck(data_dir, COUNTED_STOCK_SQL))
 
 
 def test_purchase_plan_equals_a_plain_walk(spark):
@@ -63,12 +46,23 @@ def test_purchase_plan_equals_a_plain_walk(spark):
     assert [(r["order_qty"], r["closing_qty"]) for r in found[100]] == [(0, 60), (32, 12)]
 
 
-def test_weekly_comparison_equals_sql(spark, sf001):
-    product = duck(sf001, "SELECT min(TRY_CAST(product_code AS BIGINT)) FROM weekly_demand WHERE product_name IS NOT NULL").iloc[0, 0]
-    forecast = spark.createDataFrame(daily(int(product), dt.date(2025, 1, 6), 7 * 25, lambda _: 2), FORECAST)
-    found = ev.compare_weeks(forecast, spark.read.parquet(f"{sf001}/weekly_demand.parquet")).toPandas()
-    assert len(found) > 10
-    assert_same_rows(found, duck(sf001, WEEKS))
+def test_weekly_comparison_follows_actual_demand(spark, sf001):
+    actual = duck(sf001, WEEKLY_ACTUALS_SQL)
+    product, start = int(actual["product_id"].min()), dt.date(2025, 1, 8)
+    forecast = spark.createDataFrame(daily(product, start, 7 * 24, lambda _: 2), FORECAST)
+    found = ev.compare_weeks(forecast, spark.read.parquet(f"{sf001}/weekly_demand.parquet"))
+    # From a Wednesday to a Tuesday, so the first week has five days and the last one two.
+    first, last = start - dt.timedelta(2), start + dt.timedelta(7 * 24 - 2)
+    weeks = actual["week_start"].dt.date
+    assert_same_rows(found.select("week_start", "product_id", "actual_name", "actual_qty").toPandas(),
+                     actual[(actual["product_id"] == product) & (weeks >= first) & (weeks <= last)])
+    rows = found.collect()
+    assert len(rows) > 10
+    for r in rows:
+        days = {first: 5, last: 2}.get(r["week_start"], 7)
+        assert (r["forecast_days"], r["forecast_qty"]) == (days, 2 * days)
+        error = (2 * days - r["actual_qty"]) / r["actual_qty"] * 100 if r["actual_qty"] else 100
+        assert abs(r["pct_error"] - error) <= 0.0051 and r["diff_forecast"] == 2 * days - r["actual_qty"]
 
 
 def test_policy_coverage(spark, tiny):
