@@ -123,7 +123,9 @@ def linked_fingerprints(prints: DataFrame, distance: int = 4, most_in_half: int
         outside = prints.join(crowded, "bits", "left_anti")
         asks, prints = prints.union(outside.withColumn("crowd", F.lit(1))), outside.union(inside)
         once = F.col("a.bits") != F.col("b.bits")
-    a, b = _listed(asks, _masks(True, False)).alias("a"), _listed(prints, _masks(True, True)).alias("b")
+    # Spark takes a listing for as small as its fingerprints and would broadcast it, 66 rows for each.
+    a = _listed(asks, _masks(True, False)).hint("merge").alias("a")
+    b = _listed(prints, _masks(True, True)).hint("merge").alias("b")
     differing = F.col("a.bits").bitwiseXOR(F.col("b.bits"))
     found = a.join(b, (F.col("a.value") == F.col("b.value")) & (F.col("a.crowd") == F.col("b.crowd"))
                    & once

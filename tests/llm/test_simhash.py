@@ -51,6 +51,12 @@ def test_groups_equal_comparing_all_pairs(spark, distance, most_in_half):
     assert {r.fingerprint for r in rows if r.doc_id < 3} == {"0" * 16}
 
 
+def test_neighbours_of_fingerprints_are_not_broadcast(spark, capsys):
+    simhash.linked_fingerprints(spark.range(1000).withColumnRenamed("id", "bits")).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
+
+
 def test_hash_is_the_one_spark_computes(spark):
     run = "some four word run é"
     value = spark.range(1).select(F.hex(F.xxhash64(F.lit(run)))).first()[0]
