@@ -21,6 +21,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stockplan.llm.texts import stored
+
 ALLOW, BLOCK = "allow", "block"
 
 # How many labels of a host make a suffix: "org" and "example.org".
@@ -100,36 +102,53 @@ class UrlModel:
 
     trees: GBTClassificationModel | None
     constant: str = ALLOW
-    suffixes: dict[int, DataFrame] = field(default_factory=dict)
+    suffixes: dict[int, tuple[DataFrame, DataFrame | None]] = field(default_factory=dict)
     overall: dict[int, tuple[float, float]] = field(default_factory=dict)
 
 
-def _suffix_statistics(urls: DataFrame, labels: int, most: int) -> tuple[DataFrame, tuple[float, float]]:
-    """Share of all URLs and rate of blocked ones for each of the ``most`` most common suffixes.
+def _suffix_statistics(urls: DataFrame, labels: int,
+                       most: int) -> tuple[tuple[DataFrame, DataFrame | None], tuple[float, float]]:
+    """Share of all URLs and rate of blocked ones for every suffix.
 
-    The counts cover every URL. Rarer suffixes share one entry, so the table is bounded.
+    The ``most`` most common suffixes come as a small table of their own, all others as a stored
+    one, or None if there are no others.
     """
     blocked = F.count_if(F.col("verdict") == BLOCK)
-    counts = urls.groupBy(_suffix(F.col("host"), labels).alias("suffix")).agg(
-        F.count("*").alias("n"), F.count("verdict").alias("known"), blocked.alias("blocked")).persist()
-    try:
-        n, known, bad = counts.agg(F.sum("n"), F.sum("known"), F.sum("blocked")).first()
-        rate = bad / known
-        smooth = (F.col("blocked") + PRIOR_WEIGHT * rate) / (F.col("known") + PRIOR_WEIGHT)
-        top = counts.orderBy(F.desc("n"), "suffix").limit(most).select(
-            "suffix", (F.col("n") / n).alias(f"share_{labels}"), smooth.alias(f"block_rate_{labels}")).collect()
-    finally:
-        counts.unpersist()
-    return urls.sparkSession.createDataFrame(
-        top, f"suffix string, share_{labels} double, block_rate_{labels} double"), (0.0, rate)
+    counts = stored(urls.groupBy(_suffix(F.col("host"), labels).alias("suffix")).agg(
+        F.count("*").alias("n"), F.count("verdict").alias("known"), blocked.alias("blocked")), "host-suffixes")
+    n, known, bad, entries = counts.agg(F.sum("n"), F.sum("known"), F.sum("blocked"), F.count("*")).first()
+    rate = bad / known
+    smooth = (F.col("blocked") + PRIOR_WEIGHT * rate) / (F.col("known") + PRIOR_WEIGHT)
+    statistics = [(F.col("n") / n).alias(f"share_{labels}"), smooth.alias(f"block_rate_{labels}")]
+    top = counts.orderBy(F.desc("n"), "suffix").limit(most).select("suffix", *statistics).collect()
+    common = urls.sparkSession.createDataFrame(top, f"suffix string, share_{labels} double, block_rate_{labels} double")
+    others = None
+    if entries > most:
+        others = counts.join(F.broadcast(common.select("suffix")), "suffix", "left_anti").select("suffix", *statistics)
+    return (common, others), (0.0, rate)
+
+
+def _with_other_suffixes(found: DataFrame, others: DataFrame, labels: int) -> DataFrame:
+    """Fill in the statistics of suffixes that are not among the common ones."""
+    share, rate, suffix = f"share_{labels}", f"block_rate_{labels}", f"suffix_{labels}"
+    # URLs with a common suffix match nothing here; a slash, which no host holds, and a row number spread them.
+    key = F.when(F.col(share).isNull(), F.col(suffix)).otherwise(
+        F.concat(F.lit("/"), F.monotonically_increasing_id().cast("string")))
+    others = others.select(F.col("suffix").alias("other_suffix"), F.col(share).alias("other_share"),
+                           F.col(rate).alias("other_rate"))
+    return (found.withColumn("suffix_key", key).join(others, F.col("suffix_key") == F.col("other_suffix"), "left")
+            .withColumns({share: F.coalesce(share, "other_share"), rate: F.coalesce(rate, "other_rate")})
+            .drop("suffix_key", "other_suffix", "other_share", "other_rate"))
 
 
 def _with_features(urls: DataFrame, model: UrlModel, keep: list[str]) -> DataFrame:
     lexical = lexical_features(F.col("url"), F.col("host"), F.col("path"))
     found = urls.select(*keep, *[_suffix(F.col("host"), n).alias(f"suffix_{n}") for n in SUFFIX_LABELS],
                         *[c.alias(name) for name, c in lexical.items()])
-    for n, table in model.suffixes.items():
-        found = found.join(F.broadcast(table.withColumnRenamed("suffix", f"suffix_{n}")), f"suffix_{n}", "left")
+    for n, (common, others) in model.suffixes.items():
+        found = found.join(F.broadcast(common.withColumnRenamed("suffix", f"suffix_{n}")), f"suffix_{n}", "left")
+        if others is not None:
+            found = _with_other_suffixes(found, others, n)
     share = {f"share_{n}": model.overall[n][0] for n in SUFFIX_LABELS}
     return found.fillna(share | {f"block_rate_{n}": model.overall[n][1] for n in SUFFIX_LABELS})
 
@@ -143,7 +162,7 @@ def train_url_model(urls: DataFrame, rows: int = 100_000, suffixes: int = 10_000
     """Trees trained on the URLs (``url, host, path``) whose ``verdict`` is known.
 
     ``rows`` bounds the URLs that the trees are fitted on, chosen evenly by a hash; suffix counts
-    cover all URLs, and the ``suffixes`` most common ones keep an entry of their own.
+    cover all URLs. The ``suffixes`` most common ones are looked up in memory, the rest by a join.
     """
     kinds = [row["verdict"] for row in urls.where("verdict is not null").select("verdict").distinct().collect()]
     if len(kinds) < 2:

@@ -62,6 +62,20 @@ def test_features(spark):
     assert row["digit_ratio"] == 2 / 28 and 3.5 < row["entropy"] < 4.5
 
 
+def test_every_suffix_keeps_its_own_statistics(spark):
+    # Invented URLs on 30 sites of different size; the odd sites are blocked.
+    rows = [(f"http://s{i}.net/{j}", f"s{i}.net", f"/{j}", BLOCK if i % 2 else ALLOW) for i in range(30) for j in range(i + 1)]
+    urls = spark.createDataFrame(rows, "url string, host string, path string, verdict string")
+
+    def scores(most):
+        model = train_url_model(urls, suffixes=most, trees=2)
+        return {r.url: r.block_score for r in model_verdicts(urls, model, ["url"]).collect()}
+
+    few = scores(3)
+    assert few == scores(100) and len(few) == len(rows)
+    assert few["http://s1.net/0"] > few["http://s0.net/0"]
+
+
 def test_trees_judge_held_out_urls(spark):
     # Invented URLs: the blocked ones have long queries and digits in place of words.
     rng = random.Random(5)
