@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from stockplan.operators import forest
 from stockplan.operators import models as md
 from stockplan.operators import series as sr
 from stockplan.operators.forest import fit_forest
@@ -85,6 +86,19 @@ def test_forest_laws():
     assert np.all(fit_forest(x, np.full(300, 7.0)).predict(x) == 7.0)
 
 
+def test_both_split_searches_agree():
+    rng = np.random.default_rng(4)
+    node, rank = rng.integers(0, 40, 500), rng.integers(0, 12, 500)
+    node[node == 7] = 8                     # a node without rows
+    w = rng.integers(1, 4, 500).astype(float)
+    wy = w * rng.integers(0, 9, 500)
+    w_sum, s_sum = (np.bincount(node, weights=v, minlength=40) for v in (w, wy))
+    base = s_sum ** 2 / np.where(w_sum > 0, w_sum, 1)
+    args = (node, rank, w, wy, 40, np.arange(12) / 3, w_sum, s_sum, base)
+    for a, b in zip(forest._best_by_sorting(*args), forest._best_by_histogram(*args), strict=True):
+        assert np.array_equal(a, b)
+
+
 def test_constant_series_forest_wins_tie(spark):
     run = ModelRun(series_features(spark, {1: [10] * 60}), start=dt.date(2025, 1, 1),
                    end=dt.date(2025, 1, 10))
