@@ -12,14 +12,14 @@ def _towards_smallest(links: DataFrame) -> DataFrame:
     """Each node's larger neighbours point to the smallest node next to it."""
     both = links.union(links.select(F.col("low").alias("high"), F.col("high").alias("low")))
     smallest = both.groupBy("high").agg(F.least(F.min("low"), F.col("high")).alias("root"))
-    return (both.join(smallest, "high").where("low > high")
+    return (both.join(smallest.hint("merge"), "high").where("low > high")
             .select(F.col("low").alias("high"), F.col("root").alias("low")).distinct())
 
 
 def _through_smallest(links: DataFrame) -> DataFrame:
     """Each node and its smaller neighbours point to the smallest of them."""
     smallest = links.groupBy("high").agg(F.min("low").alias("root"))
-    moved = (links.join(smallest, "high").where("low > root")
+    moved = (links.join(smallest.hint("merge"), "high").where("low > root")
              .select(F.col("low").alias("high"), F.col("root").alias("low")))
     return moved.union(smallest.select("high", F.col("root").alias("low"))).distinct()
 
@@ -31,6 +31,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     and an empty input gives an empty result. The two star steps alternate until the links
     no longer change, after a number of passes that grows with the logarithm of the graph.
     A hub is never gathered: its neighbours are reduced by partial minima before a shuffle.
+    All joins are merge joins, so that no links pass through the driver.
     """
     a, b = (F.col(f"`{c}`") for c in links.columns)
     links = stored(links.select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low"))

@@ -147,7 +147,7 @@ def _linked_rows(docs: DataFrame, words: int, distance: int, most_in_half: int)
     prints = stored(rows.groupBy("bits").agg(F.min(named).alias("first")), "distinct-fingerprints")
     links = linked_fingerprints(prints.select("bits"), distance, most_in_half)
     roots = connected_components(links).withColumnRenamed("node", "bits")
-    return rows, prints.join(roots, "bits", "left").select("bits", "first", F.coalesce("root", "bits").alias("root"))
+    return rows, prints.join(roots.hint("merge"), "bits", "left").select("bits", "first", F.coalesce("root", "bits").alias("root"))
 
 
 def near_duplicates(docs: DataFrame, words: int = 4, distance: int = 4, most_in_half: int = 2000) -> DataFrame:
@@ -160,8 +160,9 @@ def near_duplicates(docs: DataFrame, words: int = 4, distance: int = 4, most_in_
     """
     rows, member = _linked_rows(docs, words, distance, most_in_half)
     smallest = member.groupBy("root").agg(F.min("first.doc_id").alias("component_id"))
-    groups = member.join(smallest, "root").select("bits", "component_id")
-    return rows.join(groups, "bits", "left").select(
+    # As many rows as there are texts: merge joins keep them away from the driver.
+    groups = member.join(smallest.hint("merge"), "root").select("bits", "component_id")
+    return rows.join(groups.hint("merge"), "bits", "left").select(
         "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
 
 

@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from stockplan.llm import simhash
+from stockplan.llm import components, simhash
 
 SCHEMA = "doc_id long, text string, fingerprint string, root int"
 
@@ -57,6 +57,15 @@ def test_neighbours_of_fingerprints_are_not_broadcast(spark, capsys):
     assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
 
 
+def test_groups_and_links_are_not_broadcast(spark, capsys):
+    docs = spark.createDataFrame([(i, t, "x", 1) for i, t in enumerate(made_up_texts())], SCHEMA)
+    simhash.near_duplicates(docs).explain()
+    links = spark.range(1000).selectExpr("id + 1 as high", "id as low")
+    components._through_smallest(components._towards_smallest(links)).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("SortMergeJoin") >= 4 and "Broadcast" not in plan
+
+
 def test_hash_is_the_one_spark_computes(spark):
     run = "some four word run é"
     value = spark.range(1).select(F.hex(F.xxhash64(F.lit(run)))).first()[0]
