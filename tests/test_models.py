@@ -99,6 +99,48 @@ def test_both_split_searches_agree():
         assert np.array_equal(a, b)
 
 
+def plain_tree(x, y, w, at):
+    """Prediction at ``at`` of a tree grown one node at a time."""
+    s, n = (w * y).sum(), w.sum()
+    cuts = [] if np.ptp(y) == 0 else [(f, a, b) for f in range(x.shape[1])
+                                      for a, b in zip(np.unique(x[:, f]), np.unique(x[:, f])[1:])]
+    if not cuts:
+        return s / n
+
+    def gain(cut):
+        low = x[:, cut[0]] <= cut[1]
+        sl, wl = (w * y)[low].sum(), w[low].sum()
+        return sl * sl / wl + (s - sl) ** 2 / (n - wl) - s * s / n
+
+    f, a, b = max(cuts, key=gain)
+    side = (x[:, f] <= a) == (at[f] <= a / 2 + b / 2)
+    return plain_tree(x[side], y[side], w[side], at)
+
+
+def test_forest_equals_plain_trees_and_searches_only_where_needed(monkeypatch):
+    rng = np.random.default_rng(6)
+    month = rng.integers(0, 12, 90)
+    x = np.c_[rng.integers(0, 7, 90), month, month // 3, -month, np.ones(90), rng.integers(0, 60, 90) / 7]
+    y = rng.integers(0, 9, 90).astype(float)
+    searched = []
+    for name in ("_best_by_sorting", "_best_by_histogram"):
+        def search(node, *args, run=getattr(forest, name)):
+            searched.append((np.bincount(node).min(), args[4].size))
+            return run(node, *args)
+        monkeypatch.setattr(forest, name, search)
+    got = fit_forest(x, y, 5, 42).predict(x[:20])
+    draws = np.random.default_rng(42).integers(0, 90, size=(5, 90))
+    for at, found in zip(x, got):
+        trees = []
+        for drawn in draws:
+            w = np.bincount(drawn, minlength=90).astype(float)
+            trees.append(plain_tree(x[w > 0], y[w > 0], w[w > 0], at))
+        assert found == pytest.approx(np.mean(trees), rel=1e-12)
+    # Nodes of two rows need no search, nor do features that only rise or fall with an earlier one.
+    assert min(rows for rows, _ in searched) > 2
+    assert {size for _, size in searched} == {7, 12, np.unique(x[:, 5]).size}
+
+
 def test_constant_series_forest_wins_tie(spark):
     run = ModelRun(series_features(spark, {1: [10] * 60}), start=dt.date(2025, 1, 1),
                    end=dt.date(2025, 1, 10))
