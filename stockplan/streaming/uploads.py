@@ -2,17 +2,19 @@
 
 Nothing marks a file's last line, and a late line can change how the others are read: it may be
 the header, or the first to show that decimal commas need repair. So a micro-batch only stores the raw
-lines that are new, by file, and looks up no other files than its own. ``publish`` then parses the files that
-gained lines since the last time, with the rules of the batch export load, and adds them to the tables
-as a new version. What is stored grows with the lines and with how often they are published, not
-with the number of batches, and a batch repeated after a failure adds nothing.
+lines that are new. These lie in folders by a hash of the file's name, and a batch looks up only the
+folders of its own files. The number of folders is fixed, so that many small files make no more
+pieces to write and open than a few large ones. ``publish`` then parses the files that gained lines since
+the last time, with the rules of the batch export load, and adds them to the tables as a new version.
+What is stored grows with the lines and with how often they are published, not with the number of
+batches, and a batch repeated after a failure adds nothing.
 """
 
 from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -21,7 +23,9 @@ from stockplan.sources import exports as ex
 from stockplan.sources.sinks import write_and_reload
 from stockplan.sources.versioned_tables import VersionedTable
 
-_RAW = "file_name string, line_no bigint, line string"
+_RAW = "file_name string, line_no bigint, line string, part int"
+# Folders of raw lines, however many files are uploaded.
+PARTS = 64
 
 
 class UploadTables(NamedTuple):
@@ -32,29 +36,34 @@ class UploadTables(NamedTuple):
     headers: DataFrame
 
 
+def _part() -> Column:
+    """The folder in which a file's lines are stored."""
+    return F.pmod(F.xxhash64("file_name"), F.lit(PARTS)).cast("int").alias("part")
+
+
 def _raw_lines(spark: SparkSession, folder: str) -> DataFrame:
     path = f"{folder}/raw"
-    spark.createDataFrame([], _RAW).write.mode("ignore").partitionBy("file_name").parquet(path)
-    return spark.read.schema(_RAW).parquet(path).select("file_name", "line_no", "line")
+    spark.createDataFrame([], _RAW).write.mode("ignore").partitionBy("part").parquet(path)
+    return spark.read.schema(_RAW).parquet(path)
 
 
 def _of_files(raw: DataFrame, names: DataFrame) -> DataFrame:
-    """The raw lines of the named files; folders of other files are not opened.
+    """The raw lines of the named files; folders that hold none of them are not opened.
 
     Spark skips folders by the other side of a join if it knows that side to be small and filtered. So
     the names are stored first, and compared with the empty text, which all of them pass.
     """
     spark = raw.sparkSession
-    stored = write_and_reload(spark, names.select("file_name").distinct(), new_run_dir(spark, "upload_names"))
-    return raw.join(stored.where("file_name >= ''"), "file_name", "left_semi")
+    stored = write_and_reload(spark, names.select("file_name", _part()).distinct(), new_run_dir(spark, "upload_names"))
+    return raw.join(stored.where("file_name >= ''"), ["part", "file_name"], "left_semi").drop("part")
 
 
 def add_new_lines(batch: DataFrame, folder: str) -> None:
     """Store the lines of ``batch`` that are not stored yet."""
     key = ["file_name", "line_no"]
     known = _of_files(_raw_lines(batch.sparkSession, folder), batch).select(*key)
-    (batch.select(*key, "line").dropDuplicates(key).join(known, key, "left_anti").hint("rebalance", "file_name")
-     .write.mode("append").partitionBy("file_name").parquet(f"{folder}/raw"))
+    (batch.select(*key, "line").dropDuplicates(key).join(known, key, "left_anti")
+     .select("*", _part()).hint("rebalance", "part").write.mode("append").partitionBy("part").parquet(f"{folder}/raw"))
 
 
 def start_upload_ingest(stream: DataFrame, folder: str, checkpoint: str,

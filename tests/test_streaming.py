@@ -100,7 +100,8 @@ def test_an_upload_reads_and_parses_only_its_own_files(spark, tiny, scratch_dir)
     uploads.publish(spark, folder)
 
     # Deliberately damaged for the test: a lookup that read another file's lines would fail.
-    other = next(path for path in _parquet_files(f"{folder}/raw") if f"file_name={names[1]}" in path)
+    stored = spark.read.parquet(f"{folder}/raw").where(F.col("file_name") == names[1])
+    other = stored.select("_metadata.file_path").first()[0].removeprefix("file:")
     whole = Path(other).read_bytes()
     checksum = Path(other).with_name(f".{Path(other).name}.crc")
     checksum.unlink()
@@ -118,6 +119,16 @@ def test_an_upload_reads_and_parses_only_its_own_files(spark, tiny, scratch_dir)
     assert _parquet_files(folder) == before
 
 
+def test_many_small_uploads_are_stored_in_few_pieces(spark, scratch_dir):
+    names = F.format_string("upload-%03d.csv", "id")
+    lines = spark.range(300).select(names.alias("file_name"), F.lit(1).cast("long").alias("line_no"),
+                                    F.lit("DT_VENDA,CD_PRODUTO").alias("line"))
+    for _ in range(2):
+        uploads.add_new_lines(lines, scratch_dir)
+    assert len(_parquet_files(f"{scratch_dir}/raw")) <= uploads.PARTS + 1  # and the empty one that starts the table
+    assert_same_rows(spark.read.parquet(f"{scratch_dir}/raw").select(*lines.columns).toPandas(), lines.toPandas())
+
+
 def test_registered_streams_resume_in_the_configured_folder(spark, tiny, scratch_dir):
     spark.conf.set(streams.STREAMING_DIR_CONF, scratch_dir)
     try:
