@@ -4,6 +4,8 @@ import datetime as dt
 
 import pytest
 
+from stockplan.functions.dates import DAY_FIRST_PATTERN
+from stockplan.functions.quantity import NUMBER_PATTERN
 from stockplan.operators import series as sr
 from stockplan.sources.sales import MissingColumnsError, load_sales, quantile_bounds, require_columns
 
@@ -30,6 +32,13 @@ def test_trim_keeps_inner_values_and_repeats(spark):
     assert sorted(r["qty"] for r in out.collect()) == sorted(list(range(2, 20)) + [10])
 
 
+def test_load_parses_each_text_once(spark):
+    out = load_sales(raw(spark, [("29/02/2024", 1, "A", "UN", "1"), ("29/02/2023", 1, "A", "UN", "1")]))
+    assert [r["day"] for r in out.collect()] == [dt.date(2024, 2, 29)]
+    plan = out._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count(NUMBER_PATTERN) == plan.count(DAY_FIRST_PATTERN) == 1
+
+
 def test_required_columns(spark):
     df = raw(spark, [("01/01/2024", 1, "A", "UN", "1")]).drop("unit")
     with pytest.raises(MissingColumnsError, match="unit"):
